@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.basket import baskets
+from larder.session import ship_package
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
 # estimates within 2% and practically all within 5%.
@@ -133,6 +134,7 @@ SUMMARY_SCHEMA = "product_id_A bigint, product_id_B bigint, count bigint, pairs_
 
 def pair_summaries(lines: DataFrame, k: int = COUNTERS) -> DataFrame:
     """Per-task Misra-Gries summaries of basket pairs (plus one pairs-seen row per task)."""
+    ship_package(lines.sparkSession)
     return baskets(lines).select("items").mapInPandas(lambda it: misra_gries_pairs(it, k), SUMMARY_SCHEMA)
 
 
