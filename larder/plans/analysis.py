@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import approx, basket, quality, reports
+from larder.operators import approx, basket, graph, ml, quality, reports
 from larder.plans.model import Warehouse, anchor_id_by_name, lines_with_source
 from larder.sources.tables import TABLES, load
 
@@ -261,3 +261,46 @@ def approx_cart_position_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 def approx_top_pairs(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return approx.top_pairs(Warehouse(spark, folder).lines, k)
+
+
+# co-purchase graph ---------------------------------------------------------------
+# Lift above which a pair is a strong link between two products.
+STRONG_LIFT = 1.5
+
+
+def product_affinity_communities(spark: SparkSession, folder: str, min_lift: float = STRONG_LIFT) -> DataFrame:
+    """Connected components of the graph of strong co-purchase links (lift above ``min_lift``)."""
+    rules = basket.association_rules(Warehouse(spark, folder).lines)
+    strong = rules.where(F.col("lift") > min_lift).select(
+        F.col("product_id_A").alias("src"), F.col("product_id_B").alias("dst")
+    )
+    comps = graph.connected_components(strong)
+    sizes = comps.groupBy("component").agg(F.count("*").alias("community_size"))
+    return comps.join(sizes, "component").select(
+        F.col("node").alias("product_id"), F.col("component").alias("community_id"), "community_size"
+    )
+
+
+def product_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of products in the co-purchase graph weighted by pair counts."""
+    pairs = basket.product_pairs(Warehouse(spark, folder).lines)
+    edges = pairs.select(
+        F.col("product_id_A").alias("src"), F.col("product_id_B").alias("dst"), F.col("items_bought_together").alias("weight")
+    )
+    return graph.pagerank(edges).select(F.col("node").alias("product_id"), "score")
+
+
+# models ------------------------------------------------------------------------------
+def customer_behaviour_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return ml.behaviour_clusters(reports.customer_360(wh.dim_users, wh.fact_order_items), k)
+
+
+def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return ml.reorder_predictions(wh.fact_orders, wh.lines)
+
+
+def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return ml.recommendations(wh.fact_orders, wh.lines, k)

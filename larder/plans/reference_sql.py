@@ -14,22 +14,22 @@ from larder.functions.columns import DECIMAL_PATTERN, NULL_TOKENS
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
 
-def _clean(col: str, length: int) -> str:
+def clean_expr(col: str, length: int) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE substr({col}, 1, {length}) END"
 
 
-_GAP = (
+GAP_EXPR = (
     "CASE WHEN regexp_full_match(trim(days_since_prior_order), '"
     + DECIMAL_PATTERN.strip("^$")
     + "') AND isfinite(TRY_CAST(trim(days_since_prior_order) AS DOUBLE)) "
     "THEN TRY_CAST(trim(days_since_prior_order) AS DOUBLE) END"
 )
 
-_CATEGORY = (
+CATEGORY_EXPR = (
     "CAST(CASE lower(rtrim({c})) WHEN 'prior' THEN 1 WHEN 'train' THEN 2 WHEN 'test' THEN 3 ELSE 0 END AS SMALLINT)"
 )
 
-_SLOT = "CAST(order_dow * 100 + order_hour_of_day AS SMALLINT)"
+SLOT_KEY = "CAST(order_dow * 100 + order_hour_of_day AS SMALLINT)"
 
 _TIME_OF_DAY = (
     "CASE WHEN order_hour_of_day BETWEEN 6 AND 11 THEN 'Morning' "
@@ -37,60 +37,60 @@ _TIME_OF_DAY = (
     "WHEN order_hour_of_day BETWEEN 18 AND 22 THEN 'Evening' ELSE 'Night' END"
 )
 
-_SEGMENT = (
+SEGMENT_EXPR = (
     "CASE WHEN total_lifetime_orders >= 10 THEN 'High Frequency' "
     "WHEN total_lifetime_orders >= 5 THEN 'Medium Frequency' ELSE 'Low Frequency' END"
 )
 
 # Common table expressions reused by several queries.
-_LINES = """lines AS (
+LINES_CTE = """lines AS (
     SELECT order_id, product_id, add_to_cart_order, reordered, delivered_at FROM order_products__prior
     UNION ALL
     SELECT order_id, product_id, add_to_cart_order, reordered, delivered_at FROM order_products__train
 )"""
 
-_BASKET_LINES = """basket AS (
+BASKET_CTE = """basket AS (
     SELECT DISTINCT order_id, product_id FROM lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 )"""
 
-_ORDERS = f"""o AS (
-    SELECT order_id, user_id, {_clean('eval_set', 50)} AS eval_set, order_number, order_dow,
-           order_hour_of_day, {_GAP} AS gap, delivered_at
+ORDERS_CTE = f"""o AS (
+    SELECT order_id, user_id, {clean_expr('eval_set', 50)} AS eval_set, order_number, order_dow,
+           order_hour_of_day, {GAP_EXPR} AS gap, delivered_at
     FROM order_headers
 )"""
 
-_DIM_PRODUCTS = f"""dp AS (
+DIM_PRODUCTS_CTE = f"""dp AS (
     SELECT p.product_id, p.product_name,
            substr(coalesce(d.department, 'Unknown'), 1, 100) AS department,
            substr(coalesce(a.aisle, 'Unknown'), 1, 100) AS aisle
-    FROM (SELECT product_id, {_clean('product_name', 500)} AS product_name, aisle_id, department_id FROM products) p
-    LEFT JOIN (SELECT department_id, {_clean('department', 255)} AS department FROM departments) d
+    FROM (SELECT product_id, {clean_expr('product_name', 500)} AS product_name, aisle_id, department_id FROM products) p
+    LEFT JOIN (SELECT department_id, {clean_expr('department', 255)} AS department FROM departments) d
       ON p.department_id = d.department_id
-    LEFT JOIN (SELECT aisle_id, {_clean('aisle', 255)} AS aisle FROM aisles) a
+    LEFT JOIN (SELECT aisle_id, {clean_expr('aisle', 255)} AS aisle FROM aisles) a
       ON p.aisle_id = a.aisle_id
 )"""
 
-_ITEMS = f"""items AS (
-    SELECT l.order_id, o.user_id, {_SLOT.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} AS time_slot_id,
+ITEMS_CTE = f"""items AS (
+    SELECT l.order_id, o.user_id, {SLOT_KEY.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} AS time_slot_id,
            l.product_id, l.add_to_cart_order, l.reordered, o.order_number
     FROM lines l JOIN order_headers o ON l.order_id = o.order_id
 )"""
 
 _SLOTS = f"""slots AS (
-    SELECT {_SLOT} AS time_slot_id, CAST(order_dow AS SMALLINT) AS order_dow,
+    SELECT {SLOT_KEY} AS time_slot_id, CAST(order_dow AS SMALLINT) AS order_dow,
            CAST(order_hour_of_day AS SMALLINT) AS order_hour_of_day,
            CASE WHEN order_dow IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
            {_TIME_OF_DAY} AS time_of_day_name
     FROM (SELECT DISTINCT order_dow, order_hour_of_day FROM order_headers)
 )"""
 
-_PAIRS = """pairs AS (
+PAIRS_CTE = """pairs AS (
     SELECT a.product_id AS product_id_A, b.product_id AS product_id_B, count(*) AS items_bought_together
     FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id <> b.product_id
     GROUP BY 1, 2 HAVING count(*) > 10
 )"""
 
-_USERS = f"""users AS (
+USERS_CTE = f"""users AS (
     SELECT user_id, count(DISTINCT order_id) AS total_lifetime_orders,
            CAST(max(order_number) AS INTEGER) AS max_order_sequence,
            avg(gap) AS avg_days_between_orders, min(gap) AS min_days_between_orders,
@@ -99,42 +99,42 @@ _USERS = f"""users AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-DIM_PRODUCTS = _with(_DIM_PRODUCTS) + "SELECT product_id, product_name, department, aisle FROM dp"
+DIM_PRODUCTS = with_ctes(DIM_PRODUCTS_CTE) + "SELECT product_id, product_name, department, aisle FROM dp"
 
 DIM_PRODUCTS_V1 = f"""
 SELECT p.product_id, p.product_name, d.department, a.aisle
-FROM (SELECT product_id, {_clean('product_name', 500)} AS product_name, aisle_id, department_id FROM products) p
-LEFT JOIN (SELECT department_id, {_clean('department', 255)} AS department FROM departments) d
+FROM (SELECT product_id, {clean_expr('product_name', 500)} AS product_name, aisle_id, department_id FROM products) p
+LEFT JOIN (SELECT department_id, {clean_expr('department', 255)} AS department FROM departments) d
   ON p.department_id = d.department_id
-LEFT JOIN (SELECT aisle_id, {_clean('aisle', 255)} AS aisle FROM aisles) a ON p.aisle_id = a.aisle_id
+LEFT JOIN (SELECT aisle_id, {clean_expr('aisle', 255)} AS aisle FROM aisles) a ON p.aisle_id = a.aisle_id
 """
 
-DIM_TIME_SLOT = _with(_SLOTS) + "SELECT * FROM slots"
+DIM_TIME_SLOT = with_ctes(_SLOTS) + "SELECT * FROM slots"
 
-DIM_TIME_SLOT_V1 = _with(_SLOTS.replace("IN (0, 6)", "IN (0, 1)")) + "SELECT * FROM slots"
+DIM_TIME_SLOT_V1 = with_ctes(_SLOTS.replace("IN (0, 6)", "IN (0, 1)")) + "SELECT * FROM slots"
 
-DIM_USERS = _with(_ORDERS, _USERS) + f"SELECT *, {_SEGMENT} AS user_segment FROM users"
+DIM_USERS = with_ctes(ORDERS_CTE, USERS_CTE) + f"SELECT *, {SEGMENT_EXPR} AS user_segment FROM users"
 
 DIM_USERS_V1 = """
 SELECT user_id, count(DISTINCT order_id) AS total_lifetime_orders, CAST(max(order_number) AS INTEGER) AS max_order_sequence
 FROM order_headers GROUP BY user_id
 """
 
-FACT_ORDERS = _with(_ORDERS) + f"""
-SELECT order_id, user_id, {_SLOT} AS time_slot_id, {_CATEGORY.format(c='eval_set')} AS order_category_id,
+FACT_ORDERS = with_ctes(ORDERS_CTE) + f"""
+SELECT order_id, user_id, {SLOT_KEY} AS time_slot_id, {CATEGORY_EXPR.format(c='eval_set')} AS order_category_id,
        CAST(order_number AS INTEGER) AS order_number, gap AS days_since_prior_order
 FROM o
 """
 
-FACT_ORDER_ITEMS = _with(_LINES, _ITEMS) + """
+FACT_ORDER_ITEMS = with_ctes(LINES_CTE, ITEMS_CTE) + """
 SELECT order_id, user_id, time_slot_id, product_id, add_to_cart_order, reordered FROM items
 """
 
-FACT_ORDER_ITEMS_V1 = _with(_LINES, _ORDERS) + f"""
+FACT_ORDER_ITEMS_V1 = with_ctes(LINES_CTE, ORDERS_CTE) + f"""
 SELECT l.order_id, o.user_id, l.product_id,
        CAST(o.order_dow * 100 + o.order_hour_of_day AS SMALLINT) AS time_slot_id,
        o.eval_set, CAST(o.order_number AS INTEGER) AS order_number, o.gap AS days_since_prior_order,
@@ -142,9 +142,9 @@ SELECT l.order_id, o.user_id, l.product_id,
 FROM lines l JOIN o ON l.order_id = o.order_id
 """
 
-MARKET_BASKET_PAIRS = _with(_LINES, _BASKET_LINES, _PAIRS) + "SELECT * FROM pairs"
+MARKET_BASKET_PAIRS = with_ctes(LINES_CTE, BASKET_CTE, PAIRS_CTE) + "SELECT * FROM pairs"
 
-COMPANION_LOOKUP = _with(_LINES, _BASKET_LINES, _PAIRS, _DIM_PRODUCTS) + """
+COMPANION_LOOKUP = with_ctes(LINES_CTE, BASKET_CTE, PAIRS_CTE, DIM_PRODUCTS_CTE) + """
 SELECT dp.product_name AS companion_product, p.items_bought_together AS times_bought_together
 FROM pairs p JOIN dp ON p.product_id_B = dp.product_id
 WHERE p.product_id_A = (SELECT product_id FROM dp WHERE lower(rtrim(product_name)) = lower('Sunnyvale Ripe Banana Bunch'))
@@ -155,7 +155,7 @@ LIMIT 10
 _BASKET_STATS = """n_all AS (SELECT count(DISTINCT order_id) AS n FROM basket),
 n_a AS (SELECT product_id, count(*) AS n FROM basket GROUP BY product_id)"""
 
-ASSOCIATION_RULES = _with(_LINES, _BASKET_LINES, _PAIRS, _BASKET_STATS) + """
+ASSOCIATION_RULES = with_ctes(LINES_CTE, BASKET_CTE, PAIRS_CTE, _BASKET_STATS) + """
 SELECT p.product_id_A, p.product_id_B, p.items_bought_together,
        p.items_bought_together / n_all.n AS support,
        p.items_bought_together / a.n AS confidence,
@@ -164,7 +164,7 @@ FROM pairs p, n_all, n_a a, n_a b
 WHERE a.product_id = p.product_id_A AND b.product_id = p.product_id_B
 """
 
-ALL_PRODUCT_COMPANIONS = _with(_LINES, _BASKET_LINES, _PAIRS) + """
+ALL_PRODUCT_COMPANIONS = with_ctes(LINES_CTE, BASKET_CTE, PAIRS_CTE) + """
 SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, times_bought_together FROM (
     SELECT product_id_A AS product_id, product_id_B AS companion_id, items_bought_together AS times_bought_together,
            row_number() OVER (PARTITION BY product_id_A ORDER BY items_bought_together DESC, product_id_B) AS rank
@@ -172,7 +172,7 @@ SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, times_bought_tog
 ) WHERE rank <= 10
 """
 
-ITEM_DEEP_DIVE = _with(_LINES, _BASKET_LINES, _PAIRS, _DIM_PRODUCTS, _ITEMS) + """,
+ITEM_DEEP_DIVE = with_ctes(LINES_CTE, BASKET_CTE, PAIRS_CTE, DIM_PRODUCTS_CTE, ITEMS_CTE) + """,
 stats AS (
     SELECT product_id, count(*) AS units, count(DISTINCT user_id) AS buyers,
            sum(reordered) AS reorders, avg(add_to_cart_order) AS avg_cart_position
@@ -190,7 +190,7 @@ SELECT dp.product_id, dp.product_name, coalesce(s.units, 0) AS units, coalesce(s
 FROM dp LEFT JOIN stats s ON dp.product_id = s.product_id LEFT JOIN top t ON dp.product_id = t.product_id
 """
 
-AISLE_PAIR_AFFINITY = _with(_LINES, _DIM_PRODUCTS) + """,
+AISLE_PAIR_AFFINITY = with_ctes(LINES_CTE, DIM_PRODUCTS_CTE) + """,
 oa AS (
     SELECT DISTINCT l.order_id, dp.aisle FROM lines l JOIN dp ON l.product_id = dp.product_id
     WHERE l.order_id IS NOT NULL
@@ -200,7 +200,7 @@ FROM oa a JOIN oa b ON a.order_id = b.order_id AND a.aisle <> b.aisle
 GROUP BY 1, 2
 """
 
-DEPARTMENT_BASKET_MIX = _with(_LINES, _DIM_PRODUCTS) + """,
+DEPARTMENT_BASKET_MIX = with_ctes(LINES_CTE, DIM_PRODUCTS_CTE) + """,
 od AS (
     SELECT DISTINCT l.order_id, dp.department FROM lines l JOIN dp ON l.product_id = dp.product_id
     WHERE l.order_id IS NOT NULL
@@ -210,7 +210,7 @@ SELECT od.department, count(*) AS baskets, count(*) / (SELECT count(*) FROM k) A
 FROM od JOIN k ON od.order_id = k.order_id GROUP BY od.department
 """
 
-PRODUCT_TRIPLES = _with(_LINES, _BASKET_LINES) + """
+PRODUCT_TRIPLES = with_ctes(LINES_CTE, BASKET_CTE) + """
 SELECT a.product_id AS product_id_1, b.product_id AS product_id_2, c.product_id AS product_id_3, count(*) AS orders
 FROM basket a
 JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
@@ -218,14 +218,14 @@ JOIN basket c ON a.order_id = c.order_id AND b.product_id < c.product_id
 GROUP BY 1, 2, 3 HAVING count(*) > 10
 """
 
-BASKET_SIZE_DISTRIBUTION = _with(_LINES) + """
+BASKET_SIZE_DISTRIBUTION = with_ctes(LINES_CTE) + """
 SELECT basket_size, count(*) AS orders, CAST(sum(line_rows) AS BIGINT) AS line_rows FROM (
     SELECT order_id, count(DISTINCT product_id) AS basket_size, count(*) AS line_rows
     FROM lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL GROUP BY order_id
 ) GROUP BY basket_size
 """
 
-HOT_PRODUCT_CROSS_SELL = _with(_LINES, _BASKET_LINES, _BASKET_STATS) + """,
+HOT_PRODUCT_CROSS_SELL = with_ctes(LINES_CTE, BASKET_CTE, _BASKET_STATS) + """,
 anchor AS (SELECT product_id, n FROM n_a ORDER BY n DESC, product_id LIMIT 1),
 together AS (
     SELECT b.product_id, count(*) AS together
@@ -239,7 +239,7 @@ SELECT (SELECT product_id FROM anchor) AS anchor_id, t.product_id AS companion_i
 FROM together t JOIN n_a nb ON t.product_id = nb.product_id
 """
 
-FIRST_IN_CART_PRODUCTS = _with(_LINES, _ITEMS, _DIM_PRODUCTS) + """
+FIRST_IN_CART_PRODUCTS = with_ctes(LINES_CTE, ITEMS_CTE, DIM_PRODUCTS_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY first_in_cart DESC, s.product_id) AS INTEGER) AS rank, s.product_id,
        dp.product_name, first_in_cart, units, first_in_cart / units AS first_in_cart_share
 FROM (
@@ -250,7 +250,7 @@ WHERE first_in_cart > 0
 ORDER BY first_in_cart DESC, s.product_id LIMIT 10
 """
 
-REORDER_RATE_BY_PRODUCT = _with(_LINES, _ITEMS) + """
+REORDER_RATE_BY_PRODUCT = with_ctes(LINES_CTE, ITEMS_CTE) + """
 SELECT product_id, count(*) AS units, CAST(coalesce(sum(reordered), 0) AS BIGINT) AS reorders,
        coalesce(sum(reordered), 0) / count(*) AS reorder_rate
 FROM items WHERE product_id IS NOT NULL GROUP BY product_id
@@ -258,7 +258,7 @@ FROM items WHERE product_id IS NOT NULL GROUP BY product_id
 
 
 def _reorder_rate_by(level: str) -> str:
-    return _with(_LINES, _ITEMS, _DIM_PRODUCTS) + f"""
+    return with_ctes(LINES_CTE, ITEMS_CTE, DIM_PRODUCTS_CTE) + f"""
 SELECT dp.{level}, count(*) AS units, CAST(coalesce(sum(reordered), 0) AS BIGINT) AS reorders,
        coalesce(sum(reordered), 0) / count(*) AS reorder_rate
 FROM items JOIN dp ON items.product_id = dp.product_id GROUP BY dp.{level}
@@ -268,15 +268,15 @@ FROM items JOIN dp ON items.product_id = dp.product_id GROUP BY dp.{level}
 REORDER_RATE_BY_AISLE = _reorder_rate_by("aisle")
 REORDER_RATE_BY_DEPARTMENT = _reorder_rate_by("department")
 
-TEMPORAL_DEMAND = _with(_SLOTS) + f"""
+TEMPORAL_DEMAND = with_ctes(_SLOTS) + f"""
 SELECT s.day_type, s.time_of_day_name, count(DISTINCT o.order_id) AS orders,
        count(DISTINCT s.order_dow) AS weekdays,
        count(DISTINCT o.order_id) / count(DISTINCT s.order_dow) AS orders_per_weekday
-FROM order_headers o JOIN slots s ON {_SLOT.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} = s.time_slot_id
+FROM order_headers o JOIN slots s ON {SLOT_KEY.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} = s.time_slot_id
 GROUP BY 1, 2
 """
 
-DEPARTMENT_BY_DAYPART = _with(_LINES, _ITEMS, _DIM_PRODUCTS, _SLOTS) + """
+DEPARTMENT_BY_DAYPART = with_ctes(LINES_CTE, ITEMS_CTE, DIM_PRODUCTS_CTE, _SLOTS) + """
 SELECT department, time_of_day_name, units, reorders, reorders / units AS reorder_rate,
        units / sum(units) OVER (PARTITION BY department) AS share_of_department
 FROM (
@@ -286,7 +286,7 @@ FROM (
 )
 """
 
-AISLE_BY_HOUR = _with(_LINES, _ITEMS, _DIM_PRODUCTS, _SLOTS) + """
+AISLE_BY_HOUR = with_ctes(LINES_CTE, ITEMS_CTE, DIM_PRODUCTS_CTE, _SLOTS) + """
 SELECT aisle, order_hour_of_day, units, reorders / units AS reorder_rate,
        units / sum(units) OVER (PARTITION BY aisle) AS share_of_aisle
 FROM (
@@ -296,7 +296,7 @@ FROM (
 )
 """
 
-EXECUTIVE_KPIS = _with(_LINES, _ITEMS, _ORDERS) + """
+EXECUTIVE_KPIS = with_ctes(LINES_CTE, ITEMS_CTE, ORDERS_CTE) + """
 SELECT (SELECT count(DISTINCT order_id) FROM o) AS total_orders,
        (SELECT count(DISTINCT user_id) FROM o) AS total_users,
        count(*) AS total_units,
@@ -313,15 +313,15 @@ _USER_LINES = """ul AS (
     FROM items GROUP BY user_id
 )"""
 
-CUSTOMER_360 = _with(_LINES, _ITEMS, _ORDERS, _USERS, _USER_LINES) + f"""
-SELECT u.*, {_SEGMENT} AS user_segment, coalesce(ul.units, 0) AS units,
+CUSTOMER_360 = with_ctes(LINES_CTE, ITEMS_CTE, ORDERS_CTE, USERS_CTE, _USER_LINES) + f"""
+SELECT u.*, {SEGMENT_EXPR} AS user_segment, coalesce(ul.units, 0) AS units,
        coalesce(ul.distinct_products, 0) AS distinct_products,
        CASE WHEN coalesce(ul.units, 0) > 0 THEN ul.reorders / ul.units END AS reorder_rate
 FROM users u LEFT JOIN ul ON u.user_id = ul.user_id
 """
 
-SEGMENT_SUMMARY = _with(_LINES, _ITEMS, _ORDERS, _USERS, _USER_LINES) + f""",
-seg AS (SELECT user_id, total_lifetime_orders, {_SEGMENT} AS user_segment FROM users)
+SEGMENT_SUMMARY = with_ctes(LINES_CTE, ITEMS_CTE, ORDERS_CTE, USERS_CTE, _USER_LINES) + f""",
+seg AS (SELECT user_id, total_lifetime_orders, {SEGMENT_EXPR} AS user_segment FROM users)
 SELECT seg.user_segment, count(*) AS users, CAST(sum(total_lifetime_orders) AS BIGINT) AS orders,
        CAST(sum(coalesce(ul.units, 0)) AS BIGINT) AS units,
        CASE WHEN sum(coalesce(ul.units, 0)) > 0 THEN sum(coalesce(ul.reorders, 0)) / sum(coalesce(ul.units, 0)) END AS reorder_rate,
@@ -329,7 +329,7 @@ SELECT seg.user_segment, count(*) AS users, CAST(sum(total_lifetime_orders) AS B
 FROM seg LEFT JOIN ul ON seg.user_id = ul.user_id GROUP BY seg.user_segment
 """
 
-LAPSING_CUSTOMERS = _with(_ORDERS) + """,
+LAPSING_CUSTOMERS = with_ctes(ORDERS_CTE) + """,
 m AS (SELECT user_id, max(order_number) AS mx FROM o GROUP BY user_id),
 latest AS (
     SELECT o.user_id, any_value(o.order_number) AS latest_order_number, any_value(o.gap) AS latest_gap, count(*) AS n
@@ -347,7 +347,7 @@ WHERE l.n = 1 AND l.latest_gap IS NOT NULL AND e.earlier_avg_gap IS NOT NULL AND
 
 
 def _best_sellers(level: str) -> str:
-    return _with(_LINES, _ITEMS, _DIM_PRODUCTS) + f"""
+    return with_ctes(LINES_CTE, ITEMS_CTE, DIM_PRODUCTS_CTE) + f"""
 SELECT {level}, CAST(rank AS INTEGER) AS rank, product_id, product_name, units, share_of_{level} FROM (
     SELECT dp.{level}, dp.product_id, dp.product_name, count(*) AS units,
            count(*) / sum(count(*)) OVER (PARTITION BY dp.{level}) AS share_of_{level},
@@ -361,33 +361,33 @@ SELECT {level}, CAST(rank AS INTEGER) AS rank, product_id, product_name, units,
 BEST_SELLERS_BY_DEPARTMENT = _best_sellers("department")
 BEST_SELLERS_BY_AISLE = _best_sellers("aisle")
 
-ORDERS_PER_TIME_SLOT = _with(_SLOTS) + f"""
+ORDERS_PER_TIME_SLOT = with_ctes(_SLOTS) + f"""
 SELECT s.*, count(DISTINCT o.order_id) AS orders,
        count(DISTINCT o.order_id) / (SELECT count(DISTINCT order_id) FROM order_headers) AS share
-FROM slots s JOIN order_headers o ON {_SLOT.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} = s.time_slot_id
+FROM slots s JOIN order_headers o ON {SLOT_KEY.replace('order_dow', 'o.order_dow').replace('order_hour_of_day', 'o.order_hour_of_day')} = s.time_slot_id
 GROUP BY ALL
 """
 
-REORDER_RATE_BY_ORDER_NUMBER = _with(_LINES, _ITEMS) + """
+REORDER_RATE_BY_ORDER_NUMBER = with_ctes(LINES_CTE, ITEMS_CTE) + """
 SELECT CAST(order_number AS INTEGER) AS order_number, count(DISTINCT order_id) AS orders, count(*) AS units,
        count(*) / count(DISTINCT order_id) AS units_per_order, coalesce(sum(reordered), 0) / count(*) AS reorder_rate
 FROM items GROUP BY order_number
 """
 
-DAYS_BETWEEN_ORDERS_DISTRIBUTION = _with(_ORDERS) + """
+DAYS_BETWEEN_ORDERS_DISTRIBUTION = with_ctes(ORDERS_CTE) + """
 SELECT gap AS days, count(*) AS orders, count(*) / (SELECT count(*) FROM o) AS share FROM o GROUP BY gap
 """
 
-USER_PRODUCT_HISTORY = _with(_LINES, _ITEMS) + """
+USER_PRODUCT_HISTORY = with_ctes(LINES_CTE, ITEMS_CTE) + """
 SELECT user_id, product_id, count(DISTINCT order_id) AS orders, count(*) AS lines,
        CAST(min(order_number) AS INTEGER) AS first_order_number, CAST(max(order_number) AS INTEGER) AS last_order_number,
        CAST(coalesce(sum(reordered), 0) AS BIGINT) AS reorders
 FROM items WHERE product_id IS NOT NULL GROUP BY user_id, product_id
 """
 
-DEPARTMENT_SHARE_BY_SEGMENT = _with(_LINES, _ITEMS, _ORDERS, _USERS, _DIM_PRODUCTS) + f"""
+DEPARTMENT_SHARE_BY_SEGMENT = with_ctes(LINES_CTE, ITEMS_CTE, ORDERS_CTE, USERS_CTE, DIM_PRODUCTS_CTE) + f"""
 SELECT user_segment, department, units, units / sum(units) OVER (PARTITION BY user_segment) AS share_of_segment FROM (
-    SELECT {_SEGMENT} AS user_segment, dp.department, count(*) AS units
+    SELECT {SEGMENT_EXPR} AS user_segment, dp.department, count(*) AS units
     FROM items i JOIN users u ON i.user_id = u.user_id JOIN dp ON i.product_id = dp.product_id
     GROUP BY 1, 2
 )
@@ -476,7 +476,7 @@ SELECT source, order_id, product_id, count(*) AS rows,
 FROM l GROUP BY source, order_id, product_id HAVING count(*) > 1
 """
 
-LATE_LINE_REPORT = _with(_LINES) + """
+LATE_LINE_REPORT = with_ctes(LINES_CTE) + """
 SELECT CAST(date_diff('day', CAST(h.d AS DATE), CAST(l.delivered_at AS DATE)) AS INTEGER) AS lag_days,
        count(*) AS lines, count(DISTINCT l.order_id) AS orders
 FROM lines l JOIN (SELECT order_id, min(delivered_at) AS d FROM order_headers GROUP BY order_id) h ON l.order_id = h.order_id
@@ -484,7 +484,7 @@ GROUP BY 1
 """
 
 EVAL_SET_AUDIT = f"""
-SELECT eval_set AS raw_value, count(*) AS orders, {_CATEGORY.format(c='eval_set')} AS order_category_id
+SELECT eval_set AS raw_value, count(*) AS orders, {CATEGORY_EXPR.format(c='eval_set')} AS order_category_id
 FROM order_headers GROUP BY eval_set
 """
 
@@ -507,10 +507,34 @@ GAP_TOKEN_AUDIT = f"""
 SELECT days_since_prior_order AS raw_value, count(*) AS occurrences,
        days_since_prior_order IN ({_TOKENS}) AS is_null_token
 FROM order_headers
-WHERE days_since_prior_order IS NOT NULL AND ({_GAP}) IS NULL
+WHERE days_since_prior_order IS NOT NULL AND ({GAP_EXPR}) IS NULL
 GROUP BY days_since_prior_order
 """
 
+SILVER_REFRESH = """
+SELECT 'aisles' AS table_name, count(*) AS rows FROM aisles
+UNION ALL SELECT 'departments', count(*) FROM departments
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'orders', count(*) FROM order_headers
+UNION ALL SELECT 'order_products', (SELECT count(*) FROM order_products__prior) + (SELECT count(*) FROM order_products__train)
+"""
+
+GOLD_REFRESH = with_ctes(LINES_CTE) + """
+SELECT 'dim_products' AS table_name, count(*) AS rows FROM products
+UNION ALL SELECT 'dim_time_slot', count(*) FROM (SELECT DISTINCT order_dow, order_hour_of_day FROM order_headers)
+UNION ALL SELECT 'dim_users', count(DISTINCT user_id) FROM order_headers
+UNION ALL SELECT 'dim_order_category', 4
+UNION ALL SELECT 'fact_orders', count(*) FROM order_headers
+UNION ALL SELECT 'fact_order_items', count(*) FROM lines l JOIN order_headers o ON l.order_id = o.order_id
+"""
+
+GOLD_REFRESH_V1 = with_ctes(LINES_CTE) + """
+SELECT 'dim_products_v1' AS table_name, count(*) AS rows FROM products
+UNION ALL SELECT 'dim_time_slot_v1', count(*) FROM (SELECT DISTINCT order_dow, order_hour_of_day FROM order_headers)
+UNION ALL SELECT 'dim_users_v1', count(DISTINCT user_id) FROM order_headers
+UNION ALL SELECT 'fact_order_items_v1', count(*) FROM lines l JOIN order_headers o ON l.order_id = o.order_id
+"""
+
 # Reference SQL by query name.
 BY_QUERY: dict[str, str] = {
     "dim_products": DIM_PRODUCTS,
@@ -523,6 +547,10 @@ BY_QUERY: dict[str, str] = {
     "fact_order_items": FACT_ORDER_ITEMS,
     "fact_order_items_v1": FACT_ORDER_ITEMS_V1,
     "market_basket_pairs": MARKET_BASKET_PAIRS,
+    "market_basket_refresh": MARKET_BASKET_PAIRS,
+    "silver_refresh": SILVER_REFRESH,
+    "gold_refresh": GOLD_REFRESH,
+    "gold_refresh_v1": GOLD_REFRESH_V1,
     "companion_lookup": COMPANION_LOOKUP,
     "association_rules": ASSOCIATION_RULES,
     "all_product_companions": ALL_PRODUCT_COMPANIONS,
