@@ -38,15 +38,21 @@ def dim_products(
     fill: str | None = "Unknown",
     name_length: int | None = 100,
     check_key: bool = True,
+    lookups_small: bool | None = None,
 ) -> DataFrame:
     """Catalogue flattened with department and aisle names.
 
-    Lookups are left joins on id; the lookups are broadcast once their size
-    is proven small. Unmatched or NULL names become ``fill`` and are cut to
-    ``name_length`` characters (the earlier schema uses neither).
+    Lookups are left joins on id; they are broadcast once their size is
+    proven small (``lookups_small``, or a bounded row count when None).
+    Unmatched or NULL names become ``fill`` and are cut to ``name_length``
+    characters (the earlier schema uses neither).
     """
-    dep = broadcast_if_small(departments.select("department_id", "department"))
-    ais = broadcast_if_small(aisles.select("aisle_id", "aisle"))
+    dep = departments.select("department_id", "department")
+    ais = aisles.select("aisle_id", "aisle")
+    if lookups_small is None:
+        dep, ais = broadcast_if_small(dep), broadcast_if_small(ais)
+    elif lookups_small:
+        dep, ais = F.broadcast(dep), F.broadcast(ais)
     joined = (
         products.select("product_id", "product_name", "aisle_id", "department_id")
         .join(dep, "department_id", "left")
@@ -65,8 +71,12 @@ def dim_products(
     return fail_on_key_violation(out, ["product_id"], "dim_products") if check_key else out
 
 
-def dim_products_v1(products: DataFrame, departments: DataFrame, aisles: DataFrame) -> DataFrame:
-    return dim_products(products, departments, aisles, fill=None, name_length=None, check_key=False)
+def dim_products_v1(
+    products: DataFrame, departments: DataFrame, aisles: DataFrame, lookups_small: bool | None = None
+) -> DataFrame:
+    return dim_products(
+        products, departments, aisles, fill=None, name_length=None, check_key=False, lookups_small=lookups_small
+    )
 
 
 def dim_time_slot(orders: DataFrame, weekend_days: Iterable[int] = WEEKEND_DAYS) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.joins import fail_on_key_violation
+from larder.functions.joins import BROADCAST_MAX_ROWS, fail_on_key_violation
 from larder.operators import gold, silver
 from larder.sources.tables import load, with_archive_name
 
@@ -58,13 +58,19 @@ class Warehouse:
         return self.raw.prior.select(*cols).unionByName(self.raw.train.select(*cols))
 
     # gold -------------------------------------------------------------------
+    @cached_property
+    def lookups_small(self) -> bool:
+        """Aisles and departments proven small enough to broadcast (footer row counts)."""
+        bound = BROADCAST_MAX_ROWS
+        return self.raw.rows_at_most("aisles", bound) and self.raw.rows_at_most("departments", bound)
+
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.products, self.departments, self.aisles)
+        return gold.dim_products(self.products, self.departments, self.aisles, lookups_small=self.lookups_small or None)
 
     @cached_property
     def dim_products_v1(self) -> DataFrame:
-        return gold.dim_products_v1(self.products, self.departments, self.aisles)
+        return gold.dim_products_v1(self.products, self.departments, self.aisles, lookups_small=self.lookups_small or None)
 
     @cached_property
     def dim_time_slot(self) -> DataFrame:

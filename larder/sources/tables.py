@@ -8,8 +8,6 @@ a pruned ``ReadSchema`` and any pushed filters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +23,81 @@ TABLES = (
 LINE_TABLES = {"prior": "order_products__prior", "train": "order_products__train"}
 
 
+# Column types of the delivered tables; reading with a declared schema skips
+# schema inference from file footers.
+SCHEMAS = {
+    "aisles": "aisle_id bigint, aisle string",
+    "departments": "department_id bigint, department string",
+    "products": "product_id bigint, product_name string, aisle_id bigint, department_id bigint",
+    "order_headers": (
+        "order_id bigint, user_id bigint, eval_set string, order_number int, order_dow smallint, "
+        "order_hour_of_day smallint, days_since_prior_order string, delivered_at timestamp_ntz"
+    ),
+    "order_products__prior": (
+        "order_id bigint, product_id bigint, add_to_cart_order int, reordered smallint, delivered_at timestamp_ntz"
+    ),
+    "order_products__train": (
+        "order_id bigint, product_id bigint, add_to_cart_order int, reordered smallint, delivered_at timestamp_ntz"
+    ),
+}
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
+
+
+def footer_rows(path: str) -> int | None:
+    """Row count of a Parquet file from its footer (no data read); None if unknown."""
+    try:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        if path.startswith("file:"):
+            path = path[len("file:") :]
+        if "://" in path:
+            fs, inner = pafs.FileSystem.from_uri(path)
+        else:
+            fs, inner = pafs.LocalFileSystem(), path
+        info = fs.get_file_info(inner)
+        if info.type != pafs.FileType.File:
+            return None
+        with fs.open_input_file(inner) as f:
+            return pq.ParquetFile(f).metadata.num_rows
+    except (OSError, ValueError, ImportError):
+        return None
 
 
-@dataclass(frozen=True)
 class Deliveries:
-    """The six delivered tables of one folder, read lazily."""
-
-    aisles: DataFrame
-    departments: DataFrame
-    products: DataFrame
-    order_headers: DataFrame
-    prior: DataFrame
-    train: DataFrame
+    """The six delivered tables of one folder, each read on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._frames: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.folder, name)
+        return self._frames[name]
+
+    def rows_at_most(self, name: str, bound: int) -> bool:
+        """True when the table is proven to hold at most ``bound`` rows (footer count)."""
+        rows = footer_rows(table_path(self.folder, name))
+        return rows is not None and rows <= bound
+
+    aisles = property(lambda self: self.table("aisles"))
+    departments = property(lambda self: self.table("departments"))
+    products = property(lambda self: self.table("products"))
+    order_headers = property(lambda self: self.table("order_headers"))
+    prior = property(lambda self: self.table("order_products__prior"))
+    train = property(lambda self: self.table("order_products__train"))
 
     def lines(self, with_source: bool = False) -> DataFrame:
         """Both line tables stacked (UNION ALL, no shuffle), repeats kept."""
@@ -50,14 +109,7 @@ class Deliveries:
 
 
 def load(spark: SparkSession, folder: str) -> Deliveries:
-    return Deliveries(
-        aisles=read_table(spark, folder, "aisles"),
-        departments=read_table(spark, folder, "departments"),
-        products=read_table(spark, folder, "products"),
-        order_headers=read_table(spark, folder, "order_headers"),
-        prior=read_table(spark, folder, "order_products__prior"),
-        train=read_table(spark, folder, "order_products__train"),
-    )
+    return Deliveries(spark, folder)
 
 
 def archive_name(stem: str, loaded_at: str = "delivered_at") -> F.Column:

@@ -6,11 +6,13 @@ import os
 
 import pytest
 
-from larder.plans import analysis, star
+from larder.plans import analysis, refresh, star
 from larder.plans.reference_sql import BY_QUERY
 from tests.compare import diff, duckdb_over
 
-JOBS = {name: getattr(star, name, None) or getattr(analysis, name) for name in BY_QUERY}
+JOBS = {
+    name: getattr(star, name, None) or getattr(analysis, name, None) or getattr(refresh, name) for name in BY_QUERY
+}
 
 # Jobs that must refuse the odd-row copy: it repeats order ids and has NULL
 # weekdays and hours, which break the keys these tables or their inputs need.
@@ -36,6 +38,8 @@ FAILS_ON_ODD = {
     "reorder_rate_by_order_number",
     "user_product_history",
     "department_share_by_segment",
+    "gold_refresh",
+    "gold_refresh_v1",
 }
 
 
