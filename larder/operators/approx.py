@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.basket import baskets
+from larder.operators.basket import baskets, unordered_pairs
 from larder.session import ship_package
 
 # Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
@@ -76,40 +76,26 @@ def _fold(counters: pd.Series | None, batch: pd.DataFrame, k: int) -> pd.Series:
     return grouped
 
 
-def _pairs_of(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    n = len(items)
-    if n < 2:
-        empty = np.empty(0, dtype=np.int64)
-        return empty, empty
-    i, j = np.triu_indices(n, 1)
-    return items[i], items[j]
-
-
 def misra_gries_pairs(batches: Iterator[pd.DataFrame], k: int = COUNTERS) -> Iterator[pd.DataFrame]:
-    """Per task: a Misra-Gries summary of the unordered pairs of its baskets.
+    """Per task: a Misra-Gries summary of the stream of basket pairs it receives.
 
-    Memory is bounded by k counters plus one buffer of ``BATCH_PAIRS`` pairs.
-    Emits the counters and, once per task, the number of pairs seen.
+    Pairs arrive as Arrow batches; memory is bounded by k counters plus one
+    buffer of ``BATCH_PAIRS`` pairs. Emits the counters and, once per task,
+    the number of pairs seen.
     """
     counters: pd.Series | None = None
-    buf_a: list[np.ndarray] = []
-    buf_b: list[np.ndarray] = []
-    buffered = 0
+    buffered: list[pd.DataFrame] = []
+    size = 0
     seen = 0
     for pdf in batches:
-        for items in pdf["items"]:
-            a, b = _pairs_of(np.asarray(items, dtype=np.int64))
-            if len(a) == 0:
-                continue
-            buf_a.append(a)
-            buf_b.append(b)
-            buffered += len(a)
-            seen += len(a)
-            if buffered >= BATCH_PAIRS:
-                counters = _fold(counters, pd.DataFrame({"a": np.concatenate(buf_a), "b": np.concatenate(buf_b)}), k)
-                buf_a, buf_b, buffered = [], [], 0
-    if buffered:
-        counters = _fold(counters, pd.DataFrame({"a": np.concatenate(buf_a), "b": np.concatenate(buf_b)}), k)
+        buffered.append(pdf.rename(columns={"product_id_A": "a", "product_id_B": "b"}))
+        size += len(pdf)
+        seen += len(pdf)
+        if size >= BATCH_PAIRS:
+            counters = _fold(counters, pd.concat(buffered, ignore_index=True), k)
+            buffered, size = [], 0
+    if size:
+        counters = _fold(counters, pd.concat(buffered, ignore_index=True), k)
     if counters is not None and len(counters):
         yield pd.DataFrame(
             {
@@ -133,9 +119,14 @@ SUMMARY_SCHEMA = "product_id_A bigint, product_id_B bigint, count bigint, pairs_
 
 
 def pair_summaries(lines: DataFrame, k: int = COUNTERS) -> DataFrame:
-    """Per-task Misra-Gries summaries of basket pairs (plus one pairs-seen row per task)."""
+    """Per-task Misra-Gries summaries of basket pairs (plus one pairs-seen row per task).
+
+    Pairs are generated on the JVM side from each basket and streamed to the
+    summary in Arrow batches; no task holds more than its counters.
+    """
     ship_package(lines.sparkSession)
-    return baskets(lines).select("items").mapInPandas(lambda it: misra_gries_pairs(it, k), SUMMARY_SCHEMA)
+    pairs = unordered_pairs(baskets(lines)).select("product_id_A", "product_id_B")
+    return pairs.mapInPandas(lambda it: misra_gries_pairs(it, k), SUMMARY_SCHEMA)
 
 
 def top_pairs(lines: DataFrame, n: int = 100, k: int = COUNTERS) -> DataFrame:

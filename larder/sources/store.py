@@ -17,13 +17,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Tables of one refresh written at the same time.
+MAX_PARALLEL_WRITES = 4
+
 CATALOG_SCHEMA = "table_name string, path string, rows bigint, refresh_id string, published_at timestamp_ntz"
 
 
@@ -40,13 +44,15 @@ class Layout:
     partitions: int | None = None
 
 
+def clustered(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``keys``."""
+    ordered = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ordered.sortWithinPartitions(*keys)
+
+
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> None:
     """Write ``df`` range-partitioned and sorted by ``keys`` (fast scans and key lookups)."""
-    if partitions:
-        ordered = df.repartitionByRange(partitions, *keys)
-    else:
-        ordered = df.repartitionByRange(*keys)
-    ordered.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
+    clustered(df, keys, partitions).write.mode("errorifexists").parquet(path)
 
 
 class TableStore:
@@ -89,13 +95,15 @@ class TableStore:
         version = dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         path = f"{self.root}/{name}/v={version}"
         if layout and layout.cluster_by:
-            write_clustered(df, path, layout.cluster_by, layout.partitions)
+            df = clustered(df, layout.cluster_by, layout.partitions)
         elif layout and layout.partitions:
-            df.repartition(layout.partitions).write.mode("errorifexists").parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return path, rows
+            df = df.repartition(layout.partitions)
+        # Rows are counted while writing, not by a second job. The count sits
+        # above any exchange, so the sampling pass of range partitioning does
+        # not add to it.
+        observed = Observation(f"rows_{name}_{version}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, int(observed.get["rows"])
 
     def publish(self, versions: Mapping[str, tuple[str, int]]) -> str:
         """Make the given versions current together with one catalog append."""
@@ -118,13 +126,20 @@ class TableStore:
         """
         layouts = layouts or {}
         checks = checks or {}
-        written: dict[str, tuple[str, int]] = {}
-        for name, df in tables.items():
+
+        def build(name: str) -> tuple[str, int]:
             try:
-                written[name] = self.write_version(name, df, layouts.get(name))
+                version = self.write_version(name, tables[name], layouts.get(name))
                 if name in checks:
-                    checks[name](self.spark.read.parquet(written[name][0]))
+                    checks[name](self.spark.read.parquet(version[0]))
+                return version
             except Exception as exc:
                 raise RuntimeError(f"refresh of {name} failed; previous versions stay current: {exc}") from exc
+
+        # Tables are written as concurrent Spark jobs, so small tables do not
+        # leave executors idle while a large one runs.
+        with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_WRITES, max(1, len(tables)))) as pool:
+            futures = {name: pool.submit(build, name) for name in tables}
+            written = {name: f.result() for name, f in futures.items()}
         self.publish(written)
         return self.spark.createDataFrame([(n, r) for n, (_, r) in written.items()], "table_name string, rows bigint")
