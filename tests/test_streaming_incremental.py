@@ -9,6 +9,7 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+
 from larder.operators import approx, basket
 from larder.plans import incremental
 from larder.sources.store import TableStore
