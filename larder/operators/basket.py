@@ -28,6 +28,10 @@ from larder.functions.joins import top_k_per_group
 # Pairs must be bought together in more than this many orders to be kept.
 PAIR_MIN_ORDERS = 10
 
+# Baskets larger than this many products have their pair generation split
+# over several tasks.
+PAIR_CHUNK = 1024
+
 
 def basket_lines(lines: DataFrame) -> DataFrame:
     """(order_id, product_id) of lines with both keys present, repeats kept."""
@@ -55,14 +59,42 @@ def basket_count(basket_df: DataFrame):
     return basket_df.select(F.count(F.lit(1))).scalar()
 
 
-def unordered_pairs(basket_df: DataFrame) -> DataFrame:
-    """(order_id, product_id_A, product_id_B) for every A < B within a basket."""
-    first = basket_df.select("order_id", "items", F.posexplode("items").alias("pos", "product_id_A"))
+def _pairs_from(positions: DataFrame) -> DataFrame:
+    """Pairs whose first product sits in positions [_lo, _lo + _len) of each sorted basket."""
+    first = positions.select(
+        "order_id",
+        "items",
+        "_lo",
+        F.posexplode(F.slice("items", F.col("_lo") + 1, F.col("_len"))).alias("pos", "product_id_A"),
+    )
     return first.select(
         "order_id",
         "product_id_A",
-        F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("product_id_B"),
+        F.explode(F.slice("items", F.col("_lo") + F.col("pos") + 2, F.size("items"))).alias("product_id_B"),
+    )
+
+
+def unordered_pairs(basket_df: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """(order_id, product_id_A, product_id_B) for every A < B within a basket.
+
+    Baskets of at most ``chunk`` products emit their pairs where they were
+    built. A larger basket is cut into chunks of ``chunk`` first positions,
+    which are spread over tasks by (order, chunk), so no task emits more than
+    ``chunk`` times the basket's size, however large one basket is.
+    """
+    size = F.size("items")
+    small = basket_df.where(size <= chunk).select("order_id", "items", F.lit(0).alias("_lo"), size.alias("_len"))
+    big = (
+        basket_df.where(size > chunk)
+        .select(
+            "order_id",
+            "items",
+            F.explode(F.sequence(F.lit(0), F.floor((size - 1) / chunk).cast("int"))).alias("_chunk"),
+        )
+        .select("order_id", "items", (F.col("_chunk") * chunk).alias("_lo"), F.lit(chunk).alias("_len"))
+        .repartition("order_id", "_lo")
     )
+    return _pairs_from(small).unionByName(_pairs_from(big))
 
 
 def pair_counts(basket_df: DataFrame, more_than: int | None = PAIR_MIN_ORDERS) -> DataFrame:

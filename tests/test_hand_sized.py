@@ -226,3 +226,12 @@ def test_mirror_keeps_other_columns(spark):
 def test_orders_per_slot_shares_sum_to_one(spark, folder):
     total = analysis.orders_per_time_slot(spark, folder).agg(F.sum("share")).first()[0]
     assert total == pytest.approx(1.0)
+
+
+def test_huge_baskets_are_split_without_changing_counts(spark):
+    rows = [(1, p) for p in range(1, 40)] + [(2, p) for p in range(3, 30, 2)] + [(3, 5)]
+    lines = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    b = basket.baskets(lines)
+    split = sorted(tuple(r) for r in basket.unordered_pairs(b, chunk=4).collect())
+    whole = sorted(tuple(r) for r in basket.unordered_pairs(b, chunk=1000).collect())
+    assert split == whole and len(whole) == 39 * 38 // 2 + 14 * 13 // 2
