@@ -22,7 +22,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tables of one refresh written at the same time.
@@ -98,12 +98,9 @@ class TableStore:
             df = clustered(df, layout.cluster_by, layout.partitions)
         elif layout and layout.partitions:
             df = df.repartition(layout.partitions)
-        # Rows are counted while writing, not by a second job. The count sits
-        # above any exchange, so the sampling pass of range partitioning does
-        # not add to it.
-        observed = Observation(f"rows_{name}_{version}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return path, int(observed.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        # Parquet answers a row count from file footers, without reading data.
+        return path, self.spark.read.parquet(path).count()
 
     def publish(self, versions: Mapping[str, tuple[str, int]]) -> str:
         """Make the given versions current together with one catalog append."""
