@@ -137,16 +137,15 @@ def product_pairs(lines: DataFrame, more_than: int = PAIR_MIN_ORDERS) -> DataFra
 def companions_of(lines: DataFrame, anchor_id, more_than: int | None = PAIR_MIN_ORDERS) -> DataFrame:
     """Pair counts (anchor, B) for one anchor, from the anchor's baskets only.
 
-    Equal to the anchor's rows of ``product_pairs`` but touches only baskets
-    holding the anchor: one semi-join on order_id instead of counting every
-    pair in every basket.
+    Equal to the anchor's rows of ``product_pairs`` without generating any
+    other pair: baskets holding the anchor are exploded once and their
+    products counted (one shuffle by order, one by product with partial
+    aggregation).
     """
-    bl = basket_lines(lines)
-    anchor_orders = bl.where(F.col("product_id") == anchor_id).select("order_id").distinct()
+    held = baskets(lines).where(F.array_contains("items", F.lit(anchor_id).cast("bigint")))
     together = (
-        bl.where(F.col("product_id") != anchor_id)
-        .join(anchor_orders, "order_id", "left_semi")
-        .distinct()
+        held.select(F.explode("items").alias("product_id"))
+        .where(F.col("product_id") != anchor_id)
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("items_bought_together"))
     )
