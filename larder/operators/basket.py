@@ -212,38 +212,30 @@ def ranked_companions(pairs: DataFrame, k: int = 10) -> DataFrame:
 def hot_product_cross_sell(lines: DataFrame) -> DataFrame:
     """Companions of the product found in the most baskets (ties: lowest id).
 
-    No threshold. The anchor is a one-row frame joined by broadcast, so the
-    whole query stays one lazy plan.
+    No threshold. The anchor, its basket count and the number of baskets
+    are scalar subqueries over the same basket sets, so the whole query is
+    one lazy plan; only the anchor's baskets are exploded.
     """
     b = baskets(lines)
     n = basket_count(b)
     counts = product_baskets(b)
-    anchor = (
-        counts.orderBy(F.desc("baskets"), F.asc("product_id"))
-        .limit(1)
-        .select(F.col("product_id").alias("anchor_id"), F.col("baskets").alias("n_anchor"))
-    )
-    bl = basket_lines(lines)
-    anchor_orders = (
-        bl.join(F.broadcast(anchor), bl.product_id == anchor.anchor_id)
-        .select("order_id", "anchor_id", "n_anchor")
-        .distinct()
-    )
+    top = counts.orderBy(F.desc("baskets"), F.asc("product_id")).limit(1)
+    anchor_id = top.select("product_id").scalar()
+    n_anchor = top.select("baskets").scalar()
     together = (
-        bl.join(anchor_orders, "order_id")
-        .where(F.col("product_id") != F.col("anchor_id"))
-        .select("order_id", "anchor_id", "n_anchor", "product_id")
-        .distinct()
-        .groupBy("anchor_id", "n_anchor", "product_id")
+        b.where(F.array_contains("items", anchor_id))
+        .select(F.explode("items").alias("product_id"))
+        .where(F.col("product_id") != anchor_id)
+        .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("together"))
     )
     n_b = counts.select("product_id", F.col("baskets").alias("n_b"))
     return together.join(n_b, "product_id").select(
-        "anchor_id",
+        anchor_id.alias("anchor_id"),
         F.col("product_id").alias("companion_id"),
         "together",
-        ratio("together", "n_anchor").alias("share_of_anchor"),
-        (F.col("together").cast("double") * n / (F.col("n_anchor").cast("double") * F.col("n_b"))).alias("lift"),
+        ratio("together", n_anchor).alias("share_of_anchor"),
+        (F.col("together").cast("double") * n / (n_anchor.cast("double") * F.col("n_b"))).alias("lift"),
     )
 
 
