@@ -318,22 +318,3 @@ def department_share_by_segment(items: DataFrame, users: DataFrame, products: Da
         .agg(F.sum("units").cast("bigint").alias("units"))
     )
     return out.withColumn("share_of_segment", ratio("units", F.sum("units").over(Window.partitionBy("user_segment"))))
-
-
-__all__ = [
-    "best_sellers",
-    "customer_360",
-    "days_between_orders_distribution",
-    "department_share_by_segment",
-    "executive_kpis",
-    "first_in_cart",
-    "lapsing_customers",
-    "orders_per_time_slot",
-    "reorder_rate",
-    "reorder_rate_by_order_number",
-    "segment",
-    "segment_summary",
-    "temporal_demand",
-    "units_by_category_and_time",
-    "user_product_history",
-]

@@ -20,9 +20,6 @@ TABLES = (
     "order_products__train",
 )
 
-LINE_TABLES = {"prior": "order_products__prior", "train": "order_products__train"}
-
-
 # Column types of the delivered tables; reading with a declared schema skips
 # schema inference from file footers.
 SCHEMAS = {
