@@ -79,6 +79,7 @@ def temporal_demand(orders: DataFrame, slots: DataFrame) -> DataFrame:
     map task), then labelled through the slot dimension.
     """
     per_slot = orders.groupBy("time_slot_id").agg(F.countDistinct("order_id").alias("orders"))
+    # Slots are bounded by their key domain: at most 256 weekdays x 256 hours.
     labelled = per_slot.join(F.broadcast(slots), "time_slot_id")
     out = labelled.groupBy("day_type", "time_of_day_name").agg(
         F.sum("orders").cast("bigint").alias("orders"), F.countDistinct("order_dow").alias("weekdays")
@@ -97,6 +98,7 @@ def units_by_category_and_time(
 ) -> DataFrame:
     """Units, reorder rate and share of the category's units per category and time bucket."""
     per = product_units(items, "time_slot_id")
+    # Slots are bounded by their key domain (at most 256 x 256), so they broadcast.
     joined = per.join(products.select("product_id", level), "product_id", "inner").join(
         F.broadcast(slots.select("time_slot_id", by)), "time_slot_id"
     )
