@@ -301,6 +301,11 @@ def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return ml.reorder_predictions(wh.fact_orders, wh.lines)
 
 
+def reorder_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out precision, recall and F1 of the reorder model at several cut-offs."""
+    return ml.reorder_metrics(reorder_prediction(spark, folder))
+
+
 def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     wh = Warehouse(spark, folder)
     return ml.recommendations(wh.fact_orders, wh.lines, k)

@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 
+from larder.operators import ml
 from larder.plans import analysis
 from larder.plans.model import Warehouse
 
@@ -56,3 +57,14 @@ def test_recommendations_are_unbought_and_k_per_customer(spark, folder):
     per_user = recs.groupBy("user_id").count().toPandas()
     assert (per_user["count"] == 5).all()
     assert per_user["user_id"].nunique() == wh.fact_order_items.select("user_id").distinct().count()
+
+
+def test_reorder_metrics_agree_with_the_predictions(spark, folder):
+    preds = analysis.reorder_prediction(spark, folder).toPandas()
+    metrics = ml.reorder_metrics(spark.createDataFrame(preds), [0.5]).first()
+    hit = preds["probability"] >= 0.5
+    tp = int((hit & preds["reordered"]).sum())
+    fp = int((hit & ~preds["reordered"]).sum())
+    fn = int((~hit & preds["reordered"]).sum())
+    assert (metrics["true_positives"], metrics["false_positives"], metrics["false_negatives"]) == (tp, fp, fn)
+    assert metrics["precision"] == pytest.approx(tp / (tp + fp))
