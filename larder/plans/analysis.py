@@ -309,3 +309,9 @@ def reorder_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     wh = Warehouse(spark, folder)
     return ml.recommendations(wh.fact_orders, wh.lines, k)
+
+
+def product_recommendation_hit_rate(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Share of customers whose latest order holds one of k products recommended from their history."""
+    wh = Warehouse(spark, folder)
+    return ml.recommendation_hit_rate(wh.fact_orders, wh.lines, k)

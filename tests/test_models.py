@@ -68,3 +68,11 @@ def test_reorder_metrics_agree_with_the_predictions(spark, folder):
     fn = int((~hit & preds["reordered"]).sum())
     assert (metrics["true_positives"], metrics["false_positives"], metrics["false_negatives"]) == (tp, fp, fn)
     assert metrics["precision"] == pytest.approx(tp / (tp + fp))
+
+
+def test_recommendation_hit_rate_counts_every_scored_customer(spark, folder):
+    row = analysis.product_recommendation_hit_rate(spark, folder, k=10).first()
+    assert row["customers_scored"] > 0
+    assert 0 <= row["customers_with_hit"] <= row["customers_scored"]
+    assert row["hit_rate"] == pytest.approx(row["customers_with_hit"] / row["customers_scored"])
+    assert 0 <= row["mean_hits"] <= 10
