@@ -59,42 +59,48 @@ def basket_count(basket_df: DataFrame):
     return basket_df.select(F.count(F.lit(1))).scalar()
 
 
-def _pairs_from(positions: DataFrame) -> DataFrame:
+def _pairs_from(positions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pairs whose first product sits in positions [_lo, _lo + _len) of each sorted basket."""
     first = positions.select(
         "order_id",
+        *keep,
         "items",
         "_lo",
         F.posexplode(F.slice("items", F.col("_lo") + 1, F.col("_len"))).alias("pos", "product_id_A"),
     )
     return first.select(
         "order_id",
+        *keep,
         "product_id_A",
         F.explode(F.slice("items", F.col("_lo") + F.col("pos") + 2, F.size("items"))).alias("product_id_B"),
     )
 
 
-def unordered_pairs(basket_df: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
-    """(order_id, product_id_A, product_id_B) for every A < B within a basket.
+def unordered_pairs(basket_df: DataFrame, chunk: int = PAIR_CHUNK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(order_id, [keep...], product_id_A, product_id_B) for every A < B within a basket.
 
     Baskets of at most ``chunk`` products emit their pairs where they were
     built. A larger basket is cut into chunks of ``chunk`` first positions,
     which are spread over tasks by (order, chunk), so no task emits more than
-    ``chunk`` times the basket's size, however large one basket is.
+    ``chunk`` times the basket's size, however large one basket is. Columns
+    named in ``keep`` ride along with every pair.
     """
     size = F.size("items")
-    small = basket_df.where(size <= chunk).select("order_id", "items", F.lit(0).alias("_lo"), size.alias("_len"))
+    small = basket_df.where(size <= chunk).select(
+        "order_id", *keep, "items", F.lit(0).alias("_lo"), size.alias("_len")
+    )
     big = (
         basket_df.where(size > chunk)
         .select(
             "order_id",
+            *keep,
             "items",
             F.explode(F.sequence(F.lit(0), F.floor((size - 1) / chunk).cast("int"))).alias("_chunk"),
         )
-        .select("order_id", "items", (F.col("_chunk") * chunk).alias("_lo"), F.lit(chunk).alias("_len"))
+        .select("order_id", *keep, "items", (F.col("_chunk") * chunk).alias("_lo"), F.lit(chunk).alias("_len"))
         .repartition("order_id", "_lo")
     )
-    return _pairs_from(small).unionByName(_pairs_from(big))
+    return _pairs_from(small, keep).unionByName(_pairs_from(big, keep))
 
 
 def pair_counts(basket_df: DataFrame, more_than: int | None = PAIR_MIN_ORDERS) -> DataFrame:
@@ -324,3 +330,38 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01, partitions: i
         F.col("freq").alias("baskets"),
         (F.col("freq") / n).alias("support"),
     )
+
+
+def pair_lift_by_group(lines: DataFrame, order_groups: DataFrame, more_than: int = PAIR_MIN_ORDERS) -> DataFrame:
+    """Pair counts and lift within each group of orders (for example a customer segment).
+
+    ``order_groups`` maps order_id to ``group``. Baskets carry their group,
+    pairs are counted per (group, A, B) with partial aggregation, and lift
+    uses the group's own basket counts: n_g(A,B) * N_g / (n_g(A) * n_g(B)).
+    Both directions are returned for pairs above ``more_than`` in a group.
+    """
+    b = baskets(lines).join(order_groups.select("order_id", "group"), "order_id")
+    n_group = b.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
+    n_item = b.select("group", F.explode("items").alias("product_id")).groupBy("group", "product_id").agg(
+        F.count(F.lit(1)).alias("n_item")
+    )
+    pairs = (
+        unordered_pairs(b, keep=("group",))
+        .groupBy("group", "product_id_A", "product_id_B")
+        .agg(F.count(F.lit(1)).alias("items_bought_together"))
+        .where(F.col("items_bought_together") > more_than)
+    )
+    both = mirror(pairs)
+    n_a = n_item.select("group", F.col("product_id").alias("product_id_A"), F.col("n_item").alias("n_a"))
+    n_b = n_item.select("group", F.col("product_id").alias("product_id_B"), F.col("n_item").alias("n_b"))
+    joined = both.join(n_group, "group").join(n_a, ["group", "product_id_A"]).join(n_b, ["group", "product_id_B"])
+    together = F.col("items_bought_together")
+    return joined.select(
+        "group",
+        "product_id_A",
+        "product_id_B",
+        "items_bought_together",
+        (together / F.col("n")).alias("support"),
+        ratio(together, "n_a").alias("confidence"),
+        (together.cast("double") * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )

@@ -315,3 +315,11 @@ def product_recommendation_hit_rate(spark: SparkSession, folder: str, k: int = 1
     """Share of customers whose latest order holds one of k products recommended from their history."""
     wh = Warehouse(spark, folder)
     return ml.recommendation_hit_rate(wh.fact_orders, wh.lines, k)
+
+
+def basket_pair_lift_by_segment(spark: SparkSession, folder: str, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
+    """Support, confidence and lift of product pairs within each customer frequency segment."""
+    wh = Warehouse(spark, folder)
+    groups = wh.fact_orders.select("order_id", "user_id").join(wh.dim_users.select("user_id", "user_segment"), "user_id")
+    out = basket.pair_lift_by_group(wh.lines, groups.select("order_id", F.col("user_segment").alias("group")), more_than)
+    return out.withColumnRenamed("group", "user_segment")

@@ -511,6 +511,28 @@ WHERE days_since_prior_order IS NOT NULL AND ({GAP_EXPR}) IS NULL
 GROUP BY days_since_prior_order
 """
 
+BASKET_PAIR_LIFT_BY_SEGMENT = with_ctes(LINES_CTE, BASKET_CTE, ORDERS_CTE, USERS_CTE) + f""",
+seg AS (
+    SELECT o.order_id, {SEGMENT_EXPR.replace('total_lifetime_orders', 'u.total_lifetime_orders')} AS user_segment
+    FROM order_headers o JOIN users u ON o.user_id = u.user_id
+),
+sb AS (SELECT b.order_id, b.product_id, s.user_segment FROM basket b JOIN seg s ON b.order_id = s.order_id),
+n_g AS (SELECT user_segment, count(DISTINCT order_id) AS n FROM sb GROUP BY 1),
+n_i AS (SELECT user_segment, product_id, count(*) AS n FROM sb GROUP BY 1, 2),
+p AS (
+    SELECT a.user_segment, a.product_id AS product_id_A, b.product_id AS product_id_B, count(*) AS items_bought_together
+    FROM sb a JOIN sb b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+    GROUP BY 1, 2, 3 HAVING count(*) > 10
+)
+SELECT p.user_segment, p.product_id_A, p.product_id_B, p.items_bought_together,
+       p.items_bought_together / g.n AS support,
+       p.items_bought_together / a.n AS confidence,
+       p.items_bought_together * g.n / (a.n * b.n) AS lift
+FROM p JOIN n_g g ON p.user_segment = g.user_segment
+JOIN n_i a ON a.user_segment = p.user_segment AND a.product_id = p.product_id_A
+JOIN n_i b ON b.user_segment = p.user_segment AND b.product_id = p.product_id_B
+"""
+
 SILVER_REFRESH = """
 SELECT 'aisles' AS table_name, count(*) AS rows FROM aisles
 UNION ALL SELECT 'departments', count(*) FROM departments
@@ -548,6 +570,7 @@ BY_QUERY: dict[str, str] = {
     "fact_order_items_v1": FACT_ORDER_ITEMS_V1,
     "market_basket_pairs": MARKET_BASKET_PAIRS,
     "market_basket_refresh": MARKET_BASKET_PAIRS,
+    "basket_pair_lift_by_segment": BASKET_PAIR_LIFT_BY_SEGMENT,
     "silver_refresh": SILVER_REFRESH,
     "gold_refresh": GOLD_REFRESH,
     "gold_refresh_v1": GOLD_REFRESH_V1,
