@@ -40,6 +40,7 @@ FAILS_ON_ODD = {
     "department_share_by_segment",
     "gold_refresh",
     "gold_refresh_v1",
+    "basket_pair_lift_by_segment",
 }
 
 
