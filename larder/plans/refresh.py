@@ -49,7 +49,7 @@ GOLD_LAYOUTS = {"fact_orders": Layout(cluster_by=("order_id",))}
 PAIR_LAYOUT = Layout(cluster_by=("product_id_A", "product_id_B"))
 
 
-def _checks(keys: Mapping[str, list[str]]):
+def _key_checks(keys: Mapping[str, list[str]]):
     return {name: (lambda df, k=k, n=name: quality.assert_keys(df, k, n)) for name, k in keys.items()}
 
 
@@ -95,11 +95,11 @@ def gold_v1_from_silver(s: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def refresh_gold(store: TableStore, silver_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rebuild the current star schema; keys are checked on the written versions."""
-    return store.refresh(gold_from_silver(store.spark, silver_tables), GOLD_LAYOUTS, _checks(GOLD_KEYS))
+    return store.refresh(gold_from_silver(store.spark, silver_tables), GOLD_LAYOUTS, _key_checks(GOLD_KEYS))
 
 
 def refresh_gold_v1(store: TableStore, silver_tables: Mapping[str, DataFrame]) -> DataFrame:
-    return store.refresh(gold_v1_from_silver(silver_tables), {}, _checks(GOLD_KEYS_V1))
+    return store.refresh(gold_v1_from_silver(silver_tables), {}, _key_checks(GOLD_KEYS_V1))
 
 
 def refresh_pairs(store: TableStore, order_products: DataFrame, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
