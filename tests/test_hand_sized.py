@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import basket, gold, reports, silver
+from larder.operators import basket, gold, quality, reports, silver
 from larder.plans import analysis, star
 from larder.sources.tables import SCHEMAS
 
@@ -235,3 +235,29 @@ def test_huge_baskets_are_split_without_changing_counts(spark):
     split = sorted(tuple(r) for r in basket.unordered_pairs(b, chunk=4).collect())
     whole = sorted(tuple(r) for r in basket.unordered_pairs(b, chunk=1000).collect())
     assert split == whole and len(whole) == 39 * 38 // 2 + 14 * 13 // 2
+
+
+def test_key_violations_report_nulls_repeats_and_slot_collisions(spark):
+    products = spark.createDataFrame([(1, "a", 1, 1), (1, "b", 1, 1), (None, "c", 1, 1)], SCHEMAS["products"])
+    # hour 105 on Sunday shares slot key 105 with hour 5 on Monday
+    orders = spark.createDataFrame(
+        [
+            (1, 1, "prior", 1, 1, 5, None, T0),
+            (2, 1, "prior", 2, 0, 105, None, T0),
+            (2, 1, "prior", 2, 0, 105, None, T0),
+            (3, None, "prior", 1, None, 9, None, T0),
+        ],
+        SCHEMAS["order_headers"],
+    )
+    got = sorted(
+        (r["table_name"], r["column_name"], r["key_value"] or "", r["problem"], r["occurrences"])
+        for r in quality.key_violations(products, orders).collect()
+    )
+    assert got == [
+        ("order_headers", "order_dow", "", "null", 1),
+        ("order_headers", "order_id", "2", "repeated", 2),
+        ("order_headers", "time_slot_id", "105", "collision", 3),
+        ("order_headers", "user_id", "", "null", 1),
+        ("products", "product_id", "", "null", 1),
+        ("products", "product_id", "1", "repeated", 2),
+    ]
