@@ -261,3 +261,36 @@ def test_key_violations_report_nulls_repeats_and_slot_collisions(spark):
         ("products", "product_id", "", "null", 1),
         ("products", "product_id", "1", "repeated", 2),
     ]
+
+
+def test_late_lines_use_the_earliest_header_delivery(spark):
+    day = dt.timedelta(days=1)
+    orders = spark.createDataFrame(
+        [(1, 1, "prior", 1, 0, 9, None, T0), (1, 1, "prior", 1, 0, 9, None, T0 + 3 * day), (2, 1, "prior", 2, 0, 9, None, T0 + 2 * day)],
+        SCHEMAS["order_headers"],
+    )
+    lines = spark.createDataFrame(
+        [(1, 10, 1, 0, T0 + 2 * day), (1, 11, 2, 0, T0 + 2 * day), (2, 10, 1, 0, T0), (9, 10, 1, 0, T0)],
+        "order_id bigint, product_id bigint, add_to_cart_order int, reordered smallint, delivered_at timestamp_ntz",
+    )
+    got = sorted(tuple(r) for r in quality.late_line_report(lines, orders).collect())
+    assert got == [(-2, 1, 1), (2, 2, 1)]
+
+
+def test_shared_names_ignore_case_and_trailing_spaces(spark):
+    products = spark.createDataFrame(
+        [(1, "Milk", 1, 1), (2, "milk  ", 1, 1), (3, " Milk", 1, 1), (4, "NA", 1, 7), (5, None, None, 1)],
+        SCHEMAS["products"],
+    )
+    aisles = spark.createDataFrame([(1, "dairy")], SCHEMAS["aisles"])
+    departments = spark.createDataFrame([(1, "fresh")], SCHEMAS["departments"])
+    got = sorted(
+        (r["product_id"], r["aisle_missing"], r["department_missing"], r["name_missing"], r["name_shared"])
+        for r in quality.catalogue_gap_report(products, aisles, departments).collect()
+    )
+    assert got == [
+        (1, False, False, False, True),
+        (2, False, False, False, True),
+        (4, False, True, True, False),
+        (5, True, False, True, False),
+    ]
