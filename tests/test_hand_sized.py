@@ -294,3 +294,24 @@ def test_shared_names_ignore_case_and_trailing_spaces(spark):
         (4, False, True, True, False),
         (5, True, False, True, False),
     ]
+
+
+def test_eval_set_categories_ignore_case_and_trailing_spaces_only(spark):
+    raw = ["prior", "PRIOR ", " Prior", "train\t", "Train", "TEST ", "other", "NA", None]
+    orders = spark.createDataFrame(
+        [(i, 1, v, 1, 0, 9, None, T0) for i, v in enumerate(raw)], SCHEMAS["order_headers"]
+    )
+    got = {r["raw_value"]: r["order_category_id"] for r in quality.eval_set_audit(orders).collect()}
+    assert got == {
+        "prior": 1,
+        "PRIOR ": 1,
+        " Prior": 0,
+        "train\t": 0,
+        "Train": 2,
+        "TEST ": 3,
+        "other": 0,
+        "NA": 0,
+        None: 0,
+    }
+    silver_sets = {r["order_id"]: r["eval_set"] for r in silver.clean_orders(orders).collect()}
+    assert silver_sets[7] is None and silver_sets[1] == "PRIOR "
