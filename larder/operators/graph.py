@@ -15,35 +15,65 @@ from pyspark.sql import functions as F
 
 from larder.session import checkpoint_dir
 
-MAX_ITERATIONS = 100
+# Damped ranks shrink their distance to the fixed point by the damping factor
+# each iteration, so this many always suffice for any sensible tolerance.
+PAGERANK_ITERATIONS = 1_000
 
 
-def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node id reachable from the node.
 
-    Min-label propagation over undirected edges; stops when no label
-    changes. Takes as many rounds as the largest component's diameter.
+    Alternates two contractions until the edges stop changing: every node
+    hands its larger neighbours to the smallest node it knows, then every node
+    links itself and its smaller neighbours to the smallest of them. The rounds
+    grow with the logarithm of the longest path, not with its length, and a
+    component of any size ends as a star around its smallest node. Self-loops
+    and repeated edges are allowed; NULL ends are ignored.
     """
     checkpoint_dir(edges.sparkSession)
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    start = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = _downward(start.where("src <> dst")).checkpoint()
+    before = None
+    while True:
+        links = _link_smaller(_hand_over_larger(links)).checkpoint()
+        state = tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(src, dst))")).first())
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+    ends = start.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    stars = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return ends.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its larger end to its smaller one."""
+    return edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+
 
+def _hand_over_larger(links: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node among it and its neighbours."""
+    # The minima are checkpointed so that the join below has a bare shuffle on
+    # either side, which adaptive execution can split at a hub node.
+    smallest = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
+    larger = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return larger.join(smallest, "src", "left").select(
+        F.col("dst").alias("src"), F.coalesce("low", "src").alias("dst")
+    ).distinct()
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("low")).checkpoint()
+    moved = links.join(smallest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).where("src <> dst")
+    return smallest.select("src", F.col("low").alias("dst")).unionByName(moved).distinct()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """(node, score): weighted PageRank over directed edges (src, dst, weight).
 
     r(B) = (1 - damping) / V + damping * sum over edges A->B of r(A) * w / W(A),
-    iterated until the scores move less than ``tolerance`` in total.
+    iterated until the scores move less than ``tolerance`` in total; raises
+    if they still move more after ``max_iterations``.
     Nodes without outgoing edges would leak score; the co-purchase graph
     is symmetric, so every node has some.
     """
@@ -65,6 +95,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
             F.sum(F.abs(F.col("score") - F.col("old")))
         ).first()[0]
         ranks = updated
-        if moved is not None and moved < tolerance:
-            break
-    return ranks
+        if moved is None or moved < tolerance:
+            return ranks
+    raise RuntimeError(f"PageRank still moved by {moved} after {max_iterations} iterations")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -111,6 +112,14 @@ def test_product_triples_match_brute_force(spark, small, baskets_py):
     assert got == expected
 
 
+def test_long_chain_is_one_component(spark):
+    ids = list(range(300))
+    random.Random(1).shuffle(ids)
+    edges = [*zip(ids, ids[1:]), (1000, 1001), (1002, 1001), (1003, 1003), (None, 5)]
+    got = {r["node"]: r["component"] for r in graph.connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1000, 1002: 1000, 1003: 1003}
+
+
 def test_connected_components(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (4, 3), (20, 21), (21, 22), (22, 23)], "src bigint, dst bigint")
     got = {r["node"]: r["component"] for r in graph.connected_components(edges).collect()}
