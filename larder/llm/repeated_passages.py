@@ -69,19 +69,32 @@ def without_repeated_passages(docs: DataFrame, text_col: str = "text", length: i
     return kept.select(*(whole.alias(c) if c == text_col else F.col(c) for c in docs.columns))
 
 
-def _buckets(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers of every position for SEED and for ``length`` bytes."""
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _refined(bucket: np.ndarray, offset: int) -> np.ndarray:
+    """Bucket identifiers made from those at each position and at ``offset`` further on."""
+    x = bucket[:-offset] * _ODD
+    x += bucket[offset:]
+    x ^= x >> np.uint64(31)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x
+
+
+def _seeds(data: np.ndarray) -> np.ndarray:
+    """Bucket identifiers of the ``SEED`` bytes from every position."""
     x = data.astype(np.uint64)
     for q in (1, 2, 4):
         x = x[:-q] | x[q:] << np.uint64(8 * q)
-    q, seed = 8, None
-    x = mix(x)
-    while q < length:
-        step = min(q, length - q)
-        x = mix(x[: len(x) - step] * np.uint64(0x9E3779B97F4A7C15) + x[step:])
-        q += step
-        seed = x if q == SEED else seed
-    return seed, x
+    return mix(_refined(_refined(x, 8), 16))
+
+
+def _passages(seed: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+    """Bucket identifiers of ``length`` bytes from the given positions: those at later offsets refine the first."""
+    bucket = seed[start]
+    for offset in [*range(SEED, length - SEED, SEED), length - SEED]:
+        bucket = mix(bucket * _ODD + seed[start + offset])
+    return bucket
 
 
 def _over_windows(pick, values: np.ndarray, width: int) -> np.ndarray:
@@ -94,25 +107,35 @@ def _over_windows(pick, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(data: np.ndarray, bounds: np.ndarray, length: int):
-    """Suffixes long enough for a passage, as runs of the same name: (first, last + 1, name, extent, bucket of each position, whether the name occurs twice near by)."""
+def _runs(data: np.ndarray, bounds: np.ndarray, length: int, flagged: bool):
+    """Suffixes long enough for a passage, as runs of the same name.
+
+    (first, last + 1, name, extent, seed bucket of each position, names that
+    occur twice within a passage's reach; empty unless ``flagged``).
+    """
     if len(data) < length:
         return None
-    seed, final = _buckets(data, length)
-    width = length - SEED + 1
+    seed, width = _seeds(data), length - SEED + 1
     name = _over_windows(np.minimum, seed, width)
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    inside = row[: len(name)] == row[length - 1 :]
-    change = np.concatenate([[True], (name[1:] != name[:-1]) | (row[1 : len(name)] != row[: len(name) - 1]) | (inside[1:] != inside[:-1])])
-    first = np.flatnonzero(change)
-    last = np.concatenate([first[1:], [len(name)]])
+    inside = np.ones(len(name), bool)
+    change = np.zeros(len(name) + 1, bool)
+    change[0] = True
+    change[1:-1] = name[1:] != name[:-1]
+    for end in bounds[1:-1]:
+        inside[max(0, end - length + 1) : end] = False
+        change[min(end, len(name))] = change[max(0, min(end - length + 1, len(name)))] = True
+    first = np.flatnonzero(change[:-1])
+    last = np.append(first[1:], len(name))
     kept = inside[first]
     first, last = first[kept], last[kept]
-    # Positions that give some window its name; two of them with one value can make two equal passages within a run.
-    edge = np.zeros(width - 1, np.uint64)
-    named = np.flatnonzero(_over_windows(np.maximum, np.concatenate([edge, name, edge]), width) == seed)
-    twice = seed[named[1:]][(seed[named[1:]] == seed[named[:-1]]) & (np.diff(named) < width)]
-    return first, last, name[first], span_hashes(data, first, last + length - 1, BYTE_VALUES), final, np.isin(name[first], twice)
+    twice = np.zeros(0, np.uint64)
+    if flagged:
+        # Positions that name some passage; two of one value can lie in two equal passages of the same run.
+        edge = np.zeros(width - 1, np.uint64)
+        named = np.flatnonzero(_over_windows(np.maximum, np.concatenate([edge, np.where(inside, name, np.uint64(0)), edge]), width) == seed)
+        near = (seed[named[1:]] == seed[named[:-1]]) & (np.diff(named) < width)
+        twice = seed[named[1:][near & (np.searchsorted(bounds, named[1:], "right") == np.searchsorted(bounds, named[:-1], "right"))]]
+    return first, last, name[first], span_hashes(data, first, last + length - 1, BYTE_VALUES), seed, twice
 
 
 def _distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,14 +150,14 @@ def _distinct(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), place
 
 
-def _block_runs(table: pa.Table, text_col: str, length: int):
+def _block_runs(table: pa.Table, text_col: str, length: int, flagged: bool = False):
     """The runs of each slice, and the block's distinct (name, extent) with their flags and each run's place among them."""
-    slices = [(data, bounds, _runs(data, bounds, length)) for _, data, bounds in text_slices(table.column(text_col))]
+    slices = [(data, bounds, _runs(data, bounds, length, flagged)) for _, data, bounds in text_slices(table.column(text_col))]
     gather = lambda i: np.concatenate([s[2][i] for s in slices if s[2]] or [np.zeros(0, np.uint64)])
     name, extent = gather(2).astype(np.uint64), gather(3).astype(np.uint64)
     order, first, place = _distinct(name, extent)
     n = len(first)
-    flags = (np.bincount(place, minlength=n) > 1) * np.uint8(1) | (np.bincount(place, gather(5), minlength=n) > 0) * np.uint8(2)
+    flags = (np.bincount(place, minlength=n) > 1) * np.uint8(1) | (np.bincount(place, np.isin(name, gather(5)), minlength=n) > 0) * np.uint8(2)
     return slices, name[order[first]], extent[order[first]], flags.astype(np.uint8), place
 
 
@@ -146,7 +169,7 @@ def _pack(part: list, block: int, arrays: list[np.ndarray]) -> pa.Table:
 
 
 def _ask_runs(key, table: pa.Table, text_col: str, length: int, ranges: int) -> pa.Table:
-    _, name, extent, flags, _ = _block_runs(table, text_col, length)
+    _, name, extent, flags, _ = _block_runs(table, text_col, length, flagged=True)
     return _pack(split_ranges(name, ranges), key[0].as_py(), [name, extent, flags])
 
 
@@ -162,7 +185,11 @@ def _answer_runs(batches):
         return
     table = pa.Table.from_batches(batches)
     name, extent, flags = joined(table, "name", np.uint64), joined(table, "extent", np.uint64), joined(table, "flags", np.uint8)
-    order, first, place = _distinct(name, extent)
+    # The lowest block that holds a run sends its suffixes, in whatever order the blocks arrive.
+    block = np.repeat(table.column(BLOCK).to_numpy(), [len(x) // 8 for x in table.column("name").to_pylist()])
+    by_block = np.argsort(block, kind="stable")
+    order, first, place = _distinct(name[by_block], extent[by_block])
+    order, place[by_block] = by_block[order], place.copy()
     n = len(first)
     repeated = (np.bincount(place, minlength=n) > 1) | (np.bincount(place, flags & 1, minlength=n) > 0)
     names = name[order[first]]
@@ -194,18 +221,18 @@ def _told(answers: pa.Table, keys: np.ndarray, ranges: int) -> np.ndarray:
     return out
 
 
-def _sent_starts(slices, answer: np.ndarray, place: np.ndarray):
+def _sent_starts(slices, answer: np.ndarray, place: np.ndarray, length: int):
     """Positions of each slice whose suffixes are compared one by one, and the block's distinct buckets of them."""
     at, found = 0, []
     for _, _, runs in slices:
         if runs:
-            first, last, _, _, final, _ = runs
+            first, last, _, _, seed, _ = runs
             own = answer[place[at : at + len(first)]]
             at += len(first)
             size = np.where(own & _SEND, last - first, 0)
             start = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
             repeated = np.repeat(own & _REPEATED, size)
-            found.append((start, final[start], repeated))
+            found.append((start, _passages(seed, start, length), repeated))
         else:
             found.append((np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8)))
     bucket = np.concatenate([f[1] for f in found] or [np.zeros(0, np.uint64)])
@@ -217,7 +244,7 @@ def _sent_starts(slices, answer: np.ndarray, place: np.ndarray):
 
 def _ask_starts(key, table: pa.Table, answers: pa.Table, text_col: str, length: int, ranges: int) -> pa.Table:
     slices, name, _, _, place = _block_runs(table, text_col, length)
-    _, bucket, flags, _ = _sent_starts(slices, _told(answers, name, ranges), place)
+    _, bucket, flags, _ = _sent_starts(slices, _told(answers, name, ranges), place, length)
     return _pack(split_ranges(bucket, ranges), key[0].as_py(), [bucket, np.zeros(0, np.uint64), flags])
 
 
@@ -226,7 +253,7 @@ def _without_repeats(table: pa.Table, answers: pa.Table, text_col: str, length:
     about_runs, about_starts = (answers.filter(pa.array(step == s)) for s in (0, 1))
     slices, name, _, _, place = _block_runs(table, text_col, length)
     answer = _told(about_runs, name, ranges)
-    found, bucket, _, spot = _sent_starts(slices, answer, place)
+    found, bucket, _, spot = _sent_starts(slices, answer, place, length)
     shared = _told(about_starts, bucket, ranges)[spot]
     kept, removed, spans, sizes = [], [], [], []
     at = sent = 0

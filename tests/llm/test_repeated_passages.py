@@ -47,5 +47,5 @@ def test_texts_stay_valid_and_columns_stay(spark):
     docs = spark.createDataFrame([(1, "x" + passage + "y", "a"), (2, "z" + passage, "b"), (2, None, None)], "doc_id bigint, text string, _block string")
     got = without_repeated_passages(docs)
     assert got.columns == docs.columns
-    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == [(1, "xy"), (2, None), (2, "z")]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == [(1, "xy"), (2, "z"), (2, None)]
     assert without_repeated_passages(docs.limit(0)).count() == 0
