@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.grading import fit_on_ratings, grade_documents, ratings_of
+from larder.llm.language_model import score_texts
+from larder.llm.main_text import extract_main_text
+from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_components
+from larder.llm.nearest import nearest_vectors
+from larder.llm.packing import pack_documents, token_estimate
+from larder.llm.quality_rules import judge_quality
 from larder.llm.repeated_passages import remove_repeated_passages
+from larder.llm.shards import shard_rows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +30,49 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     kept = remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of each document and whether the rules keep it."""
+    return judge_quality(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the training mix takes of each document, sources weighing 5, 2, 1 in turn."""
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document; shards hold at most 64 MiB of text."""
+    docs = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
+    return shard_rows(docs, 64 << 20, F.col("n_bytes")).drop("n_bytes")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest other embeddings of every fiftieth one, by inner product."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document, learnt from the labelled ones, and whether training keeps it."""
+    docs = _table(spark, folder, "documents")
+    graded = grade_documents(docs, fit_on_ratings(docs, ratings_of(_table(spark, folder, "labels"))))
+    tail = lambda k: F.get("tails", F.lit(k - 1))
+    return graded.select("doc_id", "expected_grade", tail(1).alias("at_least_1"), tail(2).alias("at_least_2"), F.coalesce(tail(2) >= 0.5, F.lit(True)).alias("kept"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence that each piece of each document goes into."""
+    return pack_documents(_table(spark, folder, "documents"), token_estimate(F.col("text")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them, chosen by the hash of their ids."""
+    return score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
