@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.llm.words import span_hashes, text_slices, word_spans
 
 BUCKETS = 1 << 18
+SHAPES = 257
 
 
 @dataclass
@@ -32,26 +33,38 @@ class OrdinalModel:
 
 
 def features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, bucket, value): the square root of each word's and each word shape's share in its text.
+    """(row, bucket, value): 1 for each word in a text, however often, and for each word shape the root of its share.
 
-    A word's shape is its first and last two bytes by kind: capital, letter, digit or other.
+    A word's shape is its first and last two bytes by kind (capital, letter,
+    digit or other) and whether it repeats the word before it.
     """
     starts, ends, rows = word_spans(data, bounds)
     kind = np.full(256, 1, np.uint64)
     kind[33:128] = 3
     kind[48:58], kind[65:91], kind[97:123] = 2, 0, 1
     shape = kind[data[starts]] * 64 + kind[data[np.minimum(starts + 1, ends - 1)]] * 16 + kind[data[np.maximum(ends - 2, starts)]] * 4 + kind[data[ends - 1]]
-    word = span_hashes(data, starts, ends) % np.uint64(BUCKETS - 256) + np.uint64(256)
-    key = np.concatenate([rows, rows]).astype(np.uint64) * np.uint64(BUCKETS) + np.concatenate([word, shape.astype(np.uint64)])
+    word = span_hashes(data, starts, ends)
+    shape[1:][(word[1:] == word[:-1]) & (rows[1:] == rows[:-1])] = SHAPES - 1
+    key = np.concatenate([rows, rows]).astype(np.uint64) * np.uint64(BUCKETS) + np.concatenate([word % np.uint64(BUCKETS - SHAPES) + np.uint64(SHAPES), shape.astype(np.uint64)])
     key, count = np.unique(key, return_counts=True)
     row, bucket = (key // np.uint64(BUCKETS)).astype(np.int64), (key % np.uint64(BUCKETS)).astype(np.int64)
-    return row, bucket, np.sqrt(count / np.bincount(rows, minlength=len(bounds) - 1)[row])
+    return row, bucket, np.where(bucket < SHAPES, np.sqrt(count / np.bincount(rows, minlength=len(bounds) - 1)[row]), 1.0)
 
 
-def fit_ordinal(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, steps: int = 300, rate: float = 0.3, decay: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood by AdaGrad over all examples at each step."""
+def fit_ordinal(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-3, least: float = 0.002) -> OrdinalModel:
+    """Maximum likelihood by AdaGrad over all examples at each step.
+
+    Words in less than the share ``least`` of the examples keep a weight of 0: they would be learnt by heart.
+    """
     top = int(grade.max())
+    common = np.bincount(bucket, minlength=BUCKETS)[bucket] >= max(2, least * len(grade))
+    row, bucket, value = row[common], bucket[common], value[common]
     used, place = np.unique(bucket, return_inverse=True)
+    # Words that tell the best grade from the rest count for more from the start, by the log of their odds.
+    best = grade[row] == top
+    odds = (np.bincount(place, value * best) + 1) / (np.bincount(place, value * ~best) + 1) * ((grade < top).sum() + 1) / ((grade == top).sum() + 1)
+    scale = np.abs(np.log(odds))
+    value = value * scale[place]
     w, past = np.zeros(len(used)), np.full(len(used), 1e-8)
     share = np.clip([(grade >= k).mean() for k in range(1, top + 1)], 1e-3, 1 - 1e-3)
     cut, past_cut = np.log(1 / share - 1), np.full(top, 1e-8)
@@ -68,11 +81,11 @@ def fit_ordinal(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: n
         w += rate * slope / np.sqrt(past)
         cut = np.maximum.accumulate(cut + rate * 0.3 * cut_slope / np.sqrt(past_cut))
     weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = w
+    weights[used] = w * scale
     return OrdinalModel(weights, cut)
 
 
-def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 10_000) -> OrdinalModel | None:
+def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 20_000) -> OrdinalModel | None:
     """A model from at most ``examples`` rated documents, chosen by the hash of their ids.
 
     ``ratings`` has the id and grade, an integer from 0. None without a rated text or with a single grade.
@@ -124,8 +137,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, id_col: str = "
 
 
 def ratings_of(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Grades from a quality and a toxicity label: 2 for good and clean text, 1 for one fault, 0 for both."""
-    return labels.select(id_col, (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    """Grades from a quality and a toxicity label: 0 for toxic text, 1 for poor and 2 for good text."""
+    return labels.select(id_col, F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2).alias("grade"))
 
 
 def keep_well_graded(docs: DataFrame, labels: DataFrame, least: int = 2, chance: float = 0.5) -> DataFrame:
