@@ -46,8 +46,8 @@ ORDER_CATEGORIES: tuple[tuple[int, str, str | None], ...] = (
 )
 
 # A finite decimal number: optional sign, digits with an optional fraction,
-# optional exponent. Rejects inf, nan, 1d, hex and blanks.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent, and nothing after it, not even a newline. Rejects inf, nan, 1d, hex and blanks.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Default weekend days for the current schema (Sunday is 0) and for the
 # earlier schema, which treated Sunday and Monday as the weekend.

@@ -196,11 +196,9 @@ def segment_summary(users: DataFrame, items: DataFrame, orders: DataFrame) -> Da
 def lapsing_customers(orders: DataFrame, factor: float = 2.0) -> DataFrame:
     """Users whose latest gap is more than ``factor`` times their earlier mean gap.
 
-    Two partial aggregations and no window, so a customer with a huge share
-    of all orders is combined map-side instead of landing in one task: rows
-    are first reduced per (user, order number), then per user the latest
-    order number's row is picked with ``max_by``; the earlier mean is the
-    total minus the latest.
+    Partial aggregations and no window, so a customer with a huge share of
+    all orders is combined map-side instead of landing in one task. Earlier gaps are summed on
+    their own: taking the latest off a total would lose them beside a huge one.
     """
     gap = F.col("days_since_prior_order")
     per_number = orders.groupBy("user_id", "order_number").agg(
@@ -208,13 +206,16 @@ def lapsing_customers(orders: DataFrame, factor: float = 2.0) -> DataFrame:
         F.sum(gap).alias("gap_sum"),
         F.count(gap).alias("gap_count"),
     )
-    per_user = per_number.groupBy("user_id").agg(
-        F.max_by(F.struct("order_number", "rows", "gap_sum", "gap_count"), "order_number").alias("latest"),
-        F.sum("gap_sum").alias("gap_sum"),
-        F.sum("gap_count").alias("gap_count"),
+    latest = per_number.groupBy("user_id").agg(
+        F.max_by(F.struct("order_number", "rows", "gap_sum", "gap_count"), "order_number").alias("latest")
+    )
+    before = F.col("order_number") < F.col("latest.order_number")
+    per_user = per_number.join(latest, "user_id").groupBy("user_id").agg(
+        F.first("latest").alias("latest"),
+        F.sum(F.when(before, F.col("gap_sum"))).alias("earlier_sum"),
+        F.coalesce(F.sum(F.when(before, F.col("gap_count"))), F.lit(0)).alias("earlier_count"),
     )
-    earlier_count = F.col("gap_count") - F.col("latest.gap_count")
-    earlier_sum = F.col("gap_sum") - F.coalesce(F.col("latest.gap_sum"), F.lit(0.0))
+    earlier_sum, earlier_count = F.col("earlier_sum"), F.col("earlier_count")
     out = per_user.where(F.col("latest.rows") == 1).select(
         "user_id",
         F.col("latest.order_number").cast("int").alias("latest_order_number"),

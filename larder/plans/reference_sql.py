@@ -20,7 +20,7 @@ def clean_expr(col: str, length: int) -> str:
 
 GAP_EXPR = (
     "CASE WHEN regexp_full_match(trim(days_since_prior_order), '"
-    + DECIMAL_PATTERN.strip("^$")
+    + DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z")
     + "') AND isfinite(TRY_CAST(trim(days_since_prior_order) AS DOUBLE)) "
     "THEN TRY_CAST(trim(days_since_prior_order) AS DOUBLE) END"
 )

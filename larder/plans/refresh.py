@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import basket, gold, quality, silver
+from larder.plans.analysis import DEFAULT_ANCHOR
+from larder.plans.model import Warehouse, anchor_id_by_name
 from larder.session import work_dir
 from larder.sources import csv_ingest
 from larder.sources.store import Layout, TableStore
@@ -175,3 +177,19 @@ def market_basket_refresh(spark: SparkSession, folder: str, more_than: int = bas
     lines = load(spark, folder).lines().select("order_id", "product_id")
     refresh_pairs(store, lines, more_than)
     return store.read("fact_market_basket")
+
+
+def stored_companions(store: TableStore, products: DataFrame, name: str, k: int = 10) -> DataFrame:
+    """The k most frequent companions of the product called ``name``, from the published pair table alone.
+
+    Fails if no pair table has been published.
+    """
+    pairs = store.read("fact_market_basket")
+    anchor = anchor_id_by_name(products, name)
+    return basket.top_companions(pairs.where(F.lit(anchor is not None)), products, anchor or 0, k)
+
+
+def stored_companion_lookup(spark: SparkSession, folder: str, name: str = DEFAULT_ANCHOR, k: int = 10) -> DataFrame:
+    """Publish the pair table, then answer a companion lookup from it."""
+    market_basket_refresh(spark, folder)
+    return stored_companions(_store(spark, "gold"), Warehouse(spark, folder).dim_products, name, k)

@@ -25,7 +25,7 @@ def expected_gap(text):
 
 gap_texts = st.one_of(
     st.none(),
-    st.sampled_from(["7", "7.0", "7e0", " 7.0 ", "-3", "+2.5", ".5", "7.", "1e999", "inf", "nan", "1d", "", " ", "abc", "\t7"]),
+    st.sampled_from(["7", "7.0", "7e0", " 7.0 ", "-3", "+2.5", ".5", "7.", "1e999", "inf", "nan", "1d", "", " ", "abc", "\t7", "7\n"]),
     st.sampled_from(NULL_TOKENS),
     st.from_regex(r"[ ]?[+-]?[0-9]{1,3}(\.[0-9]{0,2})?([eE][+-]?[0-9])?[ ]?", fullmatch=True),
 )

@@ -218,6 +218,19 @@ def test_lapsing_customers(spark):
     assert [(r["user_id"], r["earlier_avg_gap"], r["ratio"]) for r in got] == [(1, 6.0, pytest.approx(20 / 6))]
 
 
+def test_huge_latest_gap_keeps_the_earlier_mean(spark):
+    orders = spark.createDataFrame([(1, 1, 1, 7.0), (2, 1, 2, 1e17)], "order_id bigint, user_id bigint, order_number int, days_since_prior_order double")
+    assert [r["earlier_avg_gap"] for r in reports.lapsing_customers(orders).collect()] == [7.0]
+
+
+def test_order_categories(spark):
+    from larder.operators.gold import dim_order_category
+
+    assert [tuple(r) for r in dim_order_category(spark).orderBy("order_category_id").collect()] == [
+        (0, "Unknown"), (1, "Historical Order (Prior)"), (2, "Latest Order (Train)"), (3, "Prediction Target (Test)"),
+    ]
+
+
 def test_mirror_keeps_other_columns(spark):
     df = spark.createDataFrame([(1, 2, 7)], "product_id_A bigint, product_id_B bigint, n bigint")
     assert rows(basket.mirror(df), "product_id_A", "product_id_B", "n") == [(1, 2, 7), (2, 1, 7)]

@@ -52,12 +52,31 @@ def test_extra_field_or_empty_file_rejects_only_that_file(spark, tmp_path):
     write(f"{inbound}/b/aisles.csv", "aisle_id,aisle\n3,bread\n", mtime=1_767_664_800.0)
     write(f"{inbound}/c/aisles.csv", "", mtime=1_767_751_200.0)
     log = {r["path"].rsplit("/", 2)[1]: r for r in csv_ingest.ingest_new_files(spark, inbound, wh).collect()}
-    assert log["a"]["status"] == "rejected" and "more fields" in log["a"]["error"]
+    assert log["a"]["status"] == "rejected" and log["a"]["error"] == "extra fields" and log["a"]["rows_kept_out"] == 2
     assert log["b"]["status"] == "loaded"
     assert log["c"]["status"] == "rejected"
     assert bronze_rows(spark, wh, "aisles") == [("3", "bread")]
 
 
+@pytest.mark.parametrize("row", ["1,2,", "1,2,,9", '"a, b",2,', '"two\nlines",2,""'])
+def test_any_extra_field_keeps_the_whole_file_out(spark, tmp_path, row):
+    inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    write(f"{inbound}/a/aisles.csv", f"x,y\n{row}\n3,4\n")
+    write(f"{inbound}/b/aisles.csv", 'x,y\n"5, 5",6\n7\n', mtime=1_767_664_800.0)
+    csv_ingest.ingest_new_files(spark, inbound, wh)
+    assert [(r["error"], r["rows_kept_out"]) for r in csv_ingest.quarantined(spark, wh).collect()] == [("extra fields", 2)]
+    assert sorted((r["x"], r["y"]) for r in csv_ingest.read_bronze(spark, wh, "aisles").collect()) == [("5, 5", "6"), ("7", None)]
+
+
+def test_stream_keeps_rows_with_extra_fields_aside(spark, tmp_path):
+    from larder.streaming.jobs import run_bronze_stream
+
+    write(f"{tmp_path}/in/aisles.csv", "x,y\n1,2,,9\n3,4\n5\n")
+    run_bronze_stream(spark, f"{tmp_path}/in", "aisles", ["x", "y"], f"{tmp_path}/out", f"{tmp_path}/ck")
+    got = sorted((r["x"], r["y"], (r["_error_row"] or "").strip()) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert got == [("1", "2", "1,2,,9"), ("3", "4", ""), ("5", None, "")]
+
+
 def test_columns_matched_by_header_name(spark, tmp_path):
     inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
     write(f"{inbound}/a/departments.csv", "department_id,department\n1,produce\n")

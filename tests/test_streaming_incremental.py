@@ -7,6 +7,7 @@ import itertools
 import os
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -85,6 +86,32 @@ def test_fact_upsert_latest_delivery_wins_and_repeats_change_nothing(spark, tmp_
     assert got == [(1, 109, None), (2, 106, 3.0)]
 
 
+def test_conflict_with_a_stored_order_fails(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "out"))
+    incremental.upsert_fact_orders(store, spark.createDataFrame([header(1, 1, 0)], SCHEMAS["order_headers"]))
+    with pytest.raises(Exception, match="delivered twice"):
+        incremental.upsert_fact_orders(store, spark.createDataFrame([header(1, 2, 0)], SCHEMAS["order_headers"]))
+    assert [r["user_id"] for r in store.read(incremental.FACT).collect()] == [1]
+
+
+def test_late_files_count_and_change_later_alerts(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "out"))
+    products = spark.createDataFrame([(1, "produce")], "product_id bigint, department string")
+
+    def run():
+        streams.run_daily_department_units(spark, landing, products, str(tmp_path / "units"), store)
+        streams.run_reorder_alerts(spark, landing, str(tmp_path / "alerts"), store)
+
+    for day in (1, 2, 6, 7):
+        drop(spark, landing, "order_products__prior", [line(i, 1, day, reordered=int(day == 7)) for i in range(30)], day)
+    run()
+    assert {r["day"].day for r in store.read("reorder_alerts").collect()} == {12}
+    drop(spark, landing, "order_products__prior", [line(100 + i, 1, 1, reordered=1) for i in range(3000)], 8)
+    run()
+    assert {r["day"].day: r["units"] for r in store.read("daily_department_units").collect()} == {6: 3030, 7: 30, 11: 30, 12: 30}
+    assert {r["day"].day: r["earlier_units"] for r in store.read("reorder_alerts").collect()} == {7: 3030, 11: 3060}
+
+
 def test_incremental_users_follow_the_upserted_orders(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "state"))
     b1 = spark.createDataFrame([header(1, 1, 0, number=1, gap=None), header(2, 1, 0, number=2, gap="4")], SCHEMAS["order_headers"])
