@@ -85,7 +85,7 @@ def fit_ordinal(row: np.ndarray, bucket: np.ndarray, value: np.ndarray, grade: n
     return OrdinalModel(weights, cut)
 
 
-def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 20_000) -> OrdinalModel | None:
+def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 12_000) -> OrdinalModel | None:
     """A model from at most ``examples`` rated documents, chosen by the hash of their ids.
 
     ``ratings`` has the id and grade, an integer from 0. None without a rated text or with a single grade.
