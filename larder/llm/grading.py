@@ -113,6 +113,16 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     return fit_ordinal(row, np.concatenate(bucket), np.concatenate(value).astype(np.float64), grade)
 
 
+def tails_of_texts(model: OrdinalModel, texts: pa.Array) -> np.ndarray:
+    """P(grade >= k) of each text, one column for each k; 0 for texts without words."""
+    tails = [np.zeros((0, len(model.thresholds)))]
+    for _, data, bounds in text_slices(texts):
+        row, bucket, value = features(data, bounds)
+        score = np.bincount(row, model.weights[bucket] * value, minlength=len(bounds) - 1)
+        tails.append(model.tails(score) * (np.bincount(row, minlength=len(bounds) - 1) > 0)[:, None])
+    return np.concatenate(tails)
+
+
 def grade_documents(docs: DataFrame, model: OrdinalModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, expected_grade, tails) per row of ``docs``; tails[k - 1] is P(grade >= k).
 
@@ -125,12 +135,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, id_col: str = "
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tails = [np.zeros((0, len(model.thresholds)))]
-            for _, data, bounds in text_slices(batch.column("_text")):
-                row, bucket, value = features(data, bounds)
-                score = np.bincount(row, model.weights[bucket] * value, minlength=len(bounds) - 1)
-                tails.append(model.tails(score) * (np.bincount(row, minlength=len(bounds) - 1) > 0)[:, None])
-            tails = np.concatenate(tails)
+            tails = tails_of_texts(model, batch.column("_text"))
             yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(tails.sum(axis=1)), pa.array(list(tails), pa.list_(pa.float64()))], [id_col, "expected_grade", "tails"])
 
     return given.mapInArrow(graded, f"`{id_col}` {dict(docs.dtypes)[id_col]}, expected_grade double, tails array<double>")
@@ -142,10 +147,17 @@ def ratings_of(labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def keep_well_graded(docs: DataFrame, labels: DataFrame, least: int = 2, chance: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` whose chance of a grade of ``least`` or more is ``chance`` or higher; all rows if there is no model.
+    """Rows of ``docs`` whose chance of a grade of ``least`` or more is ``chance`` or higher.
 
-    Ids must be unique; rows with a NULL id are dropped.
+    Each row is judged by its own text, whatever its id. All rows stay if there
+    is no model or no example has that grade.
     """
-    graded = grade_documents(docs, fit_on_ratings(docs, ratings_of(labels)))
-    good = graded.where(F.coalesce(F.get("tails", F.lit(least - 1)) >= chance, F.lit(True))).select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    model = fit_on_ratings(docs, ratings_of(labels))
+    if model is None or least > len(model.thresholds):
+        return docs
+
+    def well_graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(tails_of_texts(model, batch.column("text"))[:, least - 1] >= chance))
+
+    return docs.mapInArrow(well_graded, docs.schema)

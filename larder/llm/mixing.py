@@ -79,9 +79,14 @@ def mix_sources(
     return strung.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", copies.cast("int").alias("copies"))
 
 
+def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it has copies.
 
-def mixed_rows(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as it has copies. Ids must be unique; rows with a NULL id go."""
-    id_col = options.get("id_col", "doc_id")
-    taken = mix_sources(docs, **options).where("copies > 0").select(F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return docs.join(taken, docs[id_col] == taken["_id"]).select(*(docs[c] for c in docs.columns))
+    Rows are told apart by id, source and text, so a NULL or repeated id does no
+    harm. Rows equal in all three are all taken equally often.
+    """
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(source_col, text_col).alias("rest")).alias("row")
+    drawn = mix_sources(docs.select(row, F.col(text_col).alias("text"), F.col(source_col).alias("source")), id_col="row", **options)
+    taken = drawn.groupBy("row").agg(F.round(F.avg("copies")).cast("int").alias("copies")).where("copies > 0")
+    whole = docs.select(F.struct("*").alias("doc"), row).join(taken, "row")
+    return whole.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

@@ -71,8 +71,11 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
     blocks = rows.count() // block_rows + 1
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        vectors = np.array(table.column("vector").to_pylist(), np.int32)
-        return pa.table({"block": key[0:1], "ids": [table.column("id").to_numpy().astype(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
+        ids, vectors = table.column("id").to_numpy().astype(np.int64), np.array(table.column("vector").to_pylist(), np.int32)
+        order = np.lexsort((*vectors.T[::-1], ids))
+        # All rows of an id are in one block; the first of them counts.
+        order = order[np.concatenate([[True], ids[order][1:] != ids[order][:-1]])]
+        return pa.table({"block": key[0:1], "ids": [ids[order].tobytes()], "vectors": [vectors[order].tobytes()]})
 
     split = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     return split.groupBy("block").applyInArrow(pack, "block int, ids binary, vectors binary")
@@ -83,8 +86,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
 
     Components x count as floor(``scale`` * x). A vector with the query's own id
     is no candidate; ties go to smaller ids. Vectors that are NULL, empty or hold a
-    NULL or non-finite component take no part. Ids must not be NULL or repeated and
-    all vectors are of one length. Fewer candidates than k give fewer rows.
+    NULL or non-finite component take no part, nor do rows with a NULL id. Repeated
+    rows count once; of different vectors with one id the smallest counts. All vectors
+    are of one length. Fewer candidates than k give fewer rows.
     """
 
     def whole(rows: DataFrame) -> DataFrame:

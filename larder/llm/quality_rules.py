@@ -28,7 +28,7 @@ COMMON_WORDS = {
     "fr": ["au", "dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "un", "une"],
 }
 
-_INDEX_BITS = 24
+_PLACE_BITS = 12
 
 
 def quality_counts(text: Column, words: Column) -> dict[str, Column]:
@@ -51,23 +51,28 @@ def _bound(value: Column, use) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words covered by a window of three that the text holds twice or more.
 
-    Each window is one number, its hash above and its place below, so that a
-    sort brings equal windows together. Places have 24 bits: 16 million words.
+    A sort by hash and place brings equal windows together. Texts of up to
+    4,096 words keep both in one number, which sorts faster and leaves the hash
+    52 bits; longer ones sort pairs with the whole hash.
     """
-    place = F.lit((1 << _INDEX_BITS) - 1).cast("bigint")
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.shiftleft(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), _INDEX_BITS).bitwiseOR(i.cast("bigint")),
-    )
-    same = lambda a, b: F.coalesce(F.shiftright(a, _INDEX_BITS) == F.shiftright(b, _INDEX_BITS), F.lit(False))
-    repeated = lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1)))
-    starts = F.array_sort(F.transform(_bound(F.sort_array(windows), repeated), lambda x: x.bitwiseAND(place)))
-    return _bound(
-        starts,
-        lambda s: F.aggregate(
-            F.transform(s, lambda x, k: F.coalesce(F.least(x - F.get(s, k - 1), F.lit(3)), F.lit(3)).cast("bigint")), F.lit(0).cast("bigint"), lambda a, x: a + x
-        ),
+
+    def covered(window, hashed, place) -> Column:
+        windows = F.transform(
+            F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: window(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)), i)
+        )
+        same = lambda a, b: F.coalesce(hashed(a) == hashed(b), F.lit(False))
+        repeated = lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k - 1)) | same(x, F.get(s, k + 1)))
+        starts = F.array_sort(F.transform(_bound(F.sort_array(windows), repeated), lambda x: place(x).cast("bigint")))
+        new = lambda s: F.transform(s, lambda x, k: F.coalesce(F.least(x - F.get(s, k - 1), F.lit(3)), F.lit(3)).cast("bigint"))
+        return _bound(starts, lambda s: F.aggregate(new(s), F.lit(0).cast("bigint"), lambda a, x: a + x))
+
+    one_number = covered(
+        lambda h, i: F.shiftleft(h, _PLACE_BITS).bitwiseOR(i.cast("bigint")),
+        lambda x: F.shiftright(x, _PLACE_BITS),
+        lambda x: x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1).cast("bigint")),
     )
+    pairs = covered(lambda h, i: F.struct(h.alias("hash"), i.alias("place")), lambda x: x["hash"], lambda x: x["place"])
+    return F.when(F.size(words) <= 1 << _PLACE_BITS, one_number).otherwise(pairs)
 
 
 def judge_quality(

@@ -36,3 +36,17 @@ def test_odd_rows_and_missing_ratings(spark):
     assert grade_documents(docs.limit(0), model).count() == 0
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert keep_well_graded(docs, labels).count() == 3
+
+
+def test_rows_are_kept_by_their_own_text(spark):
+    rows = made_up_documents(600)
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, grade int")
+    labels = known.selectExpr("doc_id", "int(grade = 2) as quality", "int(grade = 0) as toxic")
+    good, bad = rows[2][1], rows[0][1]
+    extra = spark.createDataFrame([(None, good, 2), (None, bad, 0), (5, good, 2), (5, bad, 0), (6, None, 0)], known.schema)
+    got = keep_well_graded(known.union(extra), labels)
+    assert got.columns == known.columns
+    kept = [tuple(r) for r in got.collect()]
+    assert kept.count((None, good, 2)) == 1 and kept.count((5, good, 2)) == 1
+    assert (None, bad, 0) not in kept and (5, bad, 0) not in kept and (6, None, 0) not in kept
+    assert sum(g == 2 for *_, g in kept) > 0.9 * 200

@@ -46,5 +46,15 @@ def test_sources_come_near_their_targets(spark):
     assert mixed_rows(docs).count() == sum(d["copies"] for d in got)
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    rows = [(None, f"{i} a b", "a") for i in range(40)] + [(7, f"{i} c d", "b") for i in range(40)] + [(8, "e f g", None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = [tuple(r) for r in mixed_rows(docs, weights=(1,)).collect()]
+    assert set(got) <= set(rows)
+    by_source = {s: sum(r[2] == s for r in got) for s in ("a", "b", None)}
+    # 82 rows of 3 words: the third source stops at 3 times its two rows, the others share the rest.
+    assert abs(by_source["a"] - 38) <= 2 and abs(by_source["b"] - 38) <= 2 and by_source[None] == 6
+
+
 def test_no_rows(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, text string, source string")).count() == 0

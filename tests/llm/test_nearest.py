@@ -26,6 +26,8 @@ def test_same_as_all_products(spark):
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
     got = nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
     assert sorted(map(tuple, got.collect())) == expected(rows, 5)
+    repeated = vectors.union(vectors.where("vec_id % 7 = 0 or vec_id = 50"))
+    assert sorted(map(tuple, nearest_vectors(repeated, repeated.where("vec_id % 50 = 0")).collect())) == expected(rows, 5)
     few = vectors.where("vec_id < 3")
     assert sorted(map(tuple, nearest_vectors(few, few.where("vec_id % 50 = 0")).collect())) == expected(rows[:3], 5)
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0

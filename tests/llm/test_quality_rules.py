@@ -36,5 +36,12 @@ def test_counts_and_verdicts(spark):
     assert not any(got[i]["kept"] for i in range(30, 33))
 
 
+def test_counts_of_long_texts(spark):
+    r = random.Random(5)
+    rows = [(n, " ".join(f"{r.randrange(60)}" for _ in range(n)), "en") for n in (4095, 4096, 4097, 9000)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert {d["doc_id"]: tuple(d[c] for c in COUNTS) for d in got} == {n: expected(t) for n, t, _ in rows}
+
+
 def test_no_rows(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id bigint, text string, lang string")).count() == 0
