@@ -1,47 +1,41 @@
 """Approximate answers with stated error bounds, computed in bounded memory.
 
-* distinct buyers per product: HyperLogLog++ (``approx_count_distinct``);
+* distinct buyers per product: HyperLogLog (``hll_sketch_agg``);
 * cart-position quantiles: Greenwald-Khanna sketches (``percentile_approx``);
-* the most frequent product pairs: mergeable Misra-Gries summaries.
+* the most frequent product pairs: a frequent-items sketch (``approx_top_k``).
 
-All three aggregate map-side: each task keeps a fixed-size sketch, and only
+All three aggregate map-side: each task keeps sketches of bounded size, and only
 sketches cross the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.basket import baskets, unordered_pairs
-from larder.session import ship_package
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
-# estimates within 2% and practically all within 5%.
-DISTINCT_RSD = 0.01
+# 2**12 registers give a relative standard deviation of 1.6%. Sketches of
+# products with few buyers stay small lists of values.
+DISTINCT_LG_K = 12
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the value count.
 QUANTILE_ACCURACY = 10_000
 
-# Misra-Gries counters per task. Each summary undercounts a pair by at most
-# P / (COUNTERS + 1) of the pairs it saw, so the merged estimate of any pair
-# is within P / (COUNTERS + 1) of its exact count (P: all pairs, here 5e-5 P).
-COUNTERS = 20_000
+# Pairs that the sketch tracks. It keeps them in a table of the next power of
+# two above 4/3 of this; estimates are off by at most 3.5 / table size of all pairs (5e-5).
+TRACKED_PAIRS = 49_000
 
-# Pairs a summary buffers before folding them into its counters.
-BATCH_PAIRS = 500_000
+# Two ids share one number: the first one times this, plus the second.
+_FIRST_ID = 10**19
 
 
-def distinct_buyers(items: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_buyers(items: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct customers per product that has lines."""
     return (
         items.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("buyers_estimate"))
     )
 
 
@@ -59,87 +53,14 @@ def cart_position_quantiles(items: DataFrame, products: DataFrame, accuracy: int
     )
 
 
-def _fold(counters: pd.Series | None, batch: pd.DataFrame, k: int) -> pd.Series:
-    """Merge exact batch counts into the counters, then keep at most k (Misra-Gries merge).
-
-    When more than k keys remain, the (k+1)-th largest count is subtracted
-    from every counter and non-positive ones are dropped.
-    """
-    grouped = batch.groupby(["a", "b"], sort=False).size().astype("int64")
-    if counters is not None and len(counters):
-        grouped = grouped.add(counters, fill_value=0).astype("int64")
-    if len(grouped) > k:
-        values = grouped.to_numpy()
-        cut = np.partition(values, len(values) - k - 1)[len(values) - k - 1]
-        grouped = grouped - cut
-        grouped = grouped[grouped > 0]
-    return grouped
-
-
-def misra_gries_pairs(batches: Iterator[pd.DataFrame], k: int = COUNTERS) -> Iterator[pd.DataFrame]:
-    """Per task: a Misra-Gries summary of the stream of basket pairs it receives.
-
-    Pairs arrive as Arrow batches; memory is bounded by k counters plus one
-    buffer of ``BATCH_PAIRS`` pairs. Emits the counters and, once per task,
-    the number of pairs seen.
-    """
-    counters: pd.Series | None = None
-    buffered: list[pd.DataFrame] = []
-    size = 0
-    seen = 0
-    for pdf in batches:
-        buffered.append(pdf.rename(columns={"product_id_A": "a", "product_id_B": "b"}))
-        size += len(pdf)
-        seen += len(pdf)
-        if size >= BATCH_PAIRS:
-            counters = _fold(counters, pd.concat(buffered, ignore_index=True), k)
-            buffered, size = [], 0
-    if size:
-        counters = _fold(counters, pd.concat(buffered, ignore_index=True), k)
-    if counters is not None and len(counters):
-        yield pd.DataFrame(
-            {
-                "product_id_A": counters.index.get_level_values(0).to_numpy(dtype=np.int64),
-                "product_id_B": counters.index.get_level_values(1).to_numpy(dtype=np.int64),
-                "count": counters.to_numpy(dtype=np.int64),
-                "pairs_seen": np.zeros(len(counters), dtype=np.int64),
-            }
-        )
-    yield pd.DataFrame(
-        {
-            "product_id_A": np.array([-1], dtype=np.int64),
-            "product_id_B": np.array([-1], dtype=np.int64),
-            "count": np.array([0], dtype=np.int64),
-            "pairs_seen": np.array([seen], dtype=np.int64),
-        }
-    )
-
-
-SUMMARY_SCHEMA = "product_id_A bigint, product_id_B bigint, count bigint, pairs_seen bigint"
-
-
-def pair_summaries(lines: DataFrame, k: int = COUNTERS) -> DataFrame:
-    """Per-task Misra-Gries summaries of basket pairs (plus one pairs-seen row per task).
-
-    Pairs are generated on the JVM side from each basket and streamed to the
-    summary in Arrow batches; no task holds more than its counters.
-    """
-    ship_package(lines.sparkSession)
-    pairs = unordered_pairs(baskets(lines)).select("product_id_A", "product_id_B")
-    return pairs.mapInPandas(lambda it: misra_gries_pairs(it, k), SUMMARY_SCHEMA)
-
-
-def top_pairs(lines: DataFrame, n: int = 100, k: int = COUNTERS) -> DataFrame:
-    """The n pairs (A < B) with the highest merged Misra-Gries estimates.
-
-    Summaries are merged by adding counters per pair (a partial aggregate of
-    at most k rows per task), so the estimate of every pair stays within
-    P / (k + 1) of its exact count.
-    """
-    summaries = pair_summaries(lines, k).where(F.col("pairs_seen") == 0)
-    merged = summaries.groupBy("product_id_A", "product_id_B").agg(F.sum("count").alias("count_estimate"))
-    return (
-        merged.orderBy(F.desc("count_estimate"), F.asc("product_id_A"), F.asc("product_id_B"))
-        .limit(n)
-        .select("product_id_A", "product_id_B", F.col("count_estimate").cast("bigint"))
+def top_pairs(lines: DataFrame, n: int = 100, tracked: int = TRACKED_PAIRS) -> DataFrame:
+    """The n pairs (A < B) found in most baskets by a sketch of ``tracked`` pairs. Ids must not be negative."""
+    first = F.lit(str(_FIRST_ID)).cast("decimal(20,0)")
+    pair = (F.col("product_id_A").cast("decimal(19,0)") * first + F.col("product_id_B").cast("decimal(19,0)")).cast("decimal(38,0)")
+    pairs = unordered_pairs(baskets(lines)).select(pair.alias("pair"))
+    top = pairs.agg(F.call_function("approx_top_k", "pair", F.lit(n), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(
+        F.expr(f"item div {_FIRST_ID}").cast("bigint").alias("product_id_A"),
+        (F.col("item") % first).cast("bigint").alias("product_id_B"),
+        F.col("count").alias("count_estimate"),
     )

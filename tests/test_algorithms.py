@@ -73,16 +73,24 @@ def test_top_pairs_within_bounds(spark, small, baskets_py):
     assert all(p in got for p in must)
 
 
-def test_misra_gries_with_few_counters_stays_within_bound(spark, small, baskets_py):
+def test_top_pairs_with_a_small_sketch_stay_within_its_bound(spark, small, baskets_py):
     exact = Counter()
     for items in baskets_py.values():
         for a, b in itertools.combinations(sorted(items), 2):
             exact[(a, b)] += 1
     total = sum(exact.values())
-    k = 200
-    got = {(r[0], r[1]): r[2] for r in approx.top_pairs(Warehouse(spark, small).lines, 50, k).collect()}
+    got = {(r[0], r[1]): r[2] for r in approx.top_pairs(Warehouse(spark, small).lines, 50, 700).collect()}
+    assert len(got) <= 50
     for pair, est in got.items():
-        assert exact[pair] - total / (k + 1) <= est <= exact[pair]
+        assert abs(est - exact[pair]) <= 3.5 / 1024 * total
+
+
+def test_top_pairs_of_large_ids_and_of_no_baskets(spark):
+    big = 2**63 - 1
+    lines = spark.createDataFrame([(o, p) for o in range(3) for p in (0, big - 1, big)][:-1], "order_id bigint, product_id bigint")
+    got = {(r[0], r[1]): r[2] for r in approx.top_pairs(lines).collect()}
+    assert got == {(0, big - 1): 3, (0, big): 2, (big - 1, big): 2}
+    assert approx.top_pairs(lines.limit(0)).count() == 0
 
 
 def test_frequent_itemsets_match_brute_force(spark, small, baskets_py):
