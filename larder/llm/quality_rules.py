@@ -28,7 +28,7 @@ COMMON_WORDS = {
     "fr": ["au", "dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "un", "une"],
 }
 
-_PLACE_BITS = 12
+_PLACE_BITS = 14
 
 
 def quality_counts(text: Column, words: Column) -> dict[str, Column]:
@@ -52,8 +52,8 @@ def _repeated_words(words: Column) -> Column:
     """Words covered by a window of three that the text holds twice or more.
 
     A sort by hash and place brings equal windows together. Texts of up to
-    4,096 words keep both in one number, which sorts faster and leaves the hash
-    52 bits; longer ones sort pairs with the whole hash.
+    16,384 words keep both in one number, which sorts faster and leaves the hash
+    50 bits; longer ones sort pairs with the whole hash.
     """
 
     def covered(window, hashed, place) -> Column:

@@ -38,7 +38,7 @@ def test_counts_and_verdicts(spark):
 
 def test_counts_of_long_texts(spark):
     r = random.Random(5)
-    rows = [(n, " ".join(f"{r.randrange(60)}" for _ in range(n)), "en") for n in (4095, 4096, 4097, 9000)]
+    rows = [(n, " ".join(f"{r.randrange(60)}" for _ in range(n)), "en") for n in (9000, 16383, 16384, 16385)]
     got = judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
     assert {d["doc_id"]: tuple(d[c] for c in COUNTS) for d in got} == {n: expected(t) for n, t, _ in rows}
 
