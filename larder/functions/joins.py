@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import checkpoint_dir
+
 # Largest lookup, in rows, that is broadcast to every executor. Lookups carry
 # at most a few short columns (names are cut to at most 500 characters), so
 # this keeps a broadcast well below a few hundred megabytes.
@@ -25,6 +27,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def hot_key_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df``, unique on its key, made ready to join a table in which a few keys hold many rows.
+
+    Broadcast if it has at most ``max_rows`` rows. Otherwise it is checkpointed:
+    windows and aggregates then lie before the join, which gets a bare shuffle
+    on either side, and adaptive execution can split the hot keys.
+    """
+    side = broadcast_if_small(df, max_rows)
+    if side is not df:
+        return side
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fail_on_key_violation(df: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """Raise at run time if a key column is NULL or a key value repeats.
 

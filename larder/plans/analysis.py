@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import approx, basket, graph, ml, quality, reports
+from larder.functions.joins import hot_key_side
+from larder.operators import approx, basket, graph, ml, quality, reports, sales
 from larder.plans.model import Warehouse, anchor_id_by_name, lines_with_source
 from larder.sources.tables import TABLES, load
 
@@ -84,12 +85,12 @@ def item_deep_dive(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def aisle_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return basket.category_pair_affinity(wh.lines, wh.dim_products, "aisle")
+    return basket.category_pair_affinity(wh.lines, hot_key_side(wh.dim_products), "aisle")
 
 
 def department_basket_mix(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return basket.department_basket_mix(wh.lines, wh.dim_products)
+    return basket.department_basket_mix(wh.lines, hot_key_side(wh.dim_products))
 
 
 def product_triples(spark: SparkSession, folder: str, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
@@ -256,7 +257,7 @@ def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> Data
 
 def approx_cart_position_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return approx.cart_position_quantiles(wh.fact_order_items, wh.dim_products)
+    return approx.cart_position_quantiles(wh.fact_order_items, hot_key_side(wh.dim_products))
 
 
 def approx_top_pairs(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -323,3 +324,47 @@ def basket_pair_lift_by_segment(spark: SparkSession, folder: str, more_than: int
     groups = wh.fact_orders.select("order_id", "user_id").join(wh.dim_users.select("user_id", "user_segment"), "user_id")
     out = basket.pair_lift_by_group(wh.lines, groups.select("order_id", F.col("user_segment").alias("group")), more_than)
     return out.withColumnRenamed("group", "user_segment")
+
+
+# money and time -------------------------------------------------------------------------
+def _priced(wh: Warehouse) -> DataFrame:
+    return sales.priced_lines(wh.lines, wh.raw.checkouts, wh.raw.product_prices)
+
+
+def revenue_by_category_and_hour(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.revenue_by_category_and_hour(_priced(wh), wh.dim_products)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.customer_value_scores(_priced(wh), wh.raw.checkouts)
+
+
+def purchasing_trend(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.purchasing_trend(_priced(wh), wh.raw.checkouts)
+
+
+def weekly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.weekly_cohort_retention(load(spark, folder).checkouts)
+
+
+def replenishment_due(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.replenishment_due(wh.lines, wh.raw.checkouts)
+
+
+def next_order_products(spark: SparkSession, folder: str, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.next_order_products(wh.lines, wh.raw.order_headers, more_than)
+
+
+def reorder_flag_check(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return sales.reorder_flag_check(wh.lines, wh.raw.order_headers)
+
+
+def promotion_bundles(spark: SparkSession, folder: str, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
+    """Disjoint two-product bundles, chosen from the most frequent pairs down."""
+    return sales.promotion_bundles(basket.pair_counts(basket.baskets(Warehouse(spark, folder).lines), more_than))

@@ -557,6 +557,92 @@ UNION ALL SELECT 'dim_users_v1', count(DISTINCT user_id) FROM order_headers
 UNION ALL SELECT 'fact_order_items_v1', count(*) FROM lines l JOIN order_headers o ON l.order_id = o.order_id
 """
 
+PRICED_CTE = """priced AS (
+    SELECT s.*, c.user_id, c.placed_at, (
+        SELECT arg_max(p.price_cents, (p.valid_from, p.price_id)) FROM product_prices p
+        WHERE p.product_id = s.product_id AND p.valid_from <= c.placed_at
+    ) AS price_cents
+    FROM (SELECT DISTINCT order_id, product_id, add_to_cart_order, reordered FROM lines WHERE order_id IS NOT NULL) s
+    LEFT JOIN checkouts c ON s.order_id = c.order_id
+)"""
+
+REVENUE_REFRESH = with_ctes(LINES_CTE, PRICED_CTE) + "SELECT * FROM priced"
+
+REVENUE_BY_CATEGORY_AND_HOUR = with_ctes(LINES_CTE, PRICED_CTE, DIM_PRODUCTS_CTE) + """
+SELECT department, aisle, hour, count(*) AS units, CAST(sum(price_cents) AS BIGINT) AS revenue_cents,
+       coalesce(sum(reordered), 0) / count(*) AS reorder_rate
+FROM (SELECT dp.department, dp.aisle, hour(placed_at) AS hour, price_cents, reordered
+      FROM priced JOIN dp ON priced.product_id = dp.product_id WHERE price_cents IS NOT NULL)
+GROUP BY ROLLUP (department, aisle, hour)
+"""
+
+CUSTOMER_VALUE_SCORES = with_ctes(LINES_CTE, PRICED_CTE) + """, u AS (
+    SELECT user_id, CAST((SELECT max(placed_at) FROM checkouts) AS DATE) - CAST(max(placed_at) AS DATE) AS recency_days, count(*) AS orders
+    FROM checkouts GROUP BY user_id
+), v AS (
+    SELECT u.*, CAST(coalesce(r.cents, 0) AS BIGINT) AS revenue_cents
+    FROM u LEFT JOIN (SELECT user_id, sum(price_cents) AS cents FROM priced GROUP BY user_id) r ON u.user_id = r.user_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue_cents) - 1) // count(*) OVER () AS revenue_score
+FROM v
+"""
+
+PURCHASING_TREND = with_ctes(LINES_CTE, PRICED_CTE) + """, c AS (SELECT user_id, CAST(placed_at AS DATE) AS day FROM checkouts),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM c)
+SELECT day, (SELECT count(*) FROM c WHERE c.day = days.day) AS orders,
+       (SELECT CAST(coalesce(sum(price_cents), 0) AS BIGINT) FROM priced WHERE CAST(placed_at AS DATE) = days.day) AS revenue_cents,
+       (SELECT count(*) FROM (SELECT min(day) AS first FROM c GROUP BY user_id) f WHERE f.first = days.day) AS new_customers,
+       (SELECT count(DISTINCT user_id) FROM c WHERE c.day <= days.day AND c.day > days.day - 28) AS active_customers
+FROM days
+"""
+
+WEEKLY_COHORT_RETENTION = """
+WITH w AS (SELECT DISTINCT user_id, CAST(placed_at AS DATE) - CAST(dayofweek(placed_at) AS INTEGER) AS week FROM checkouts),
+f AS (SELECT user_id, min(week) AS cohort_week FROM w GROUP BY user_id),
+grid AS (SELECT cohort_week, count(*) AS cohort_size, unnest(range(0, (SELECT max(week) FROM w) - cohort_week + 1, 7)) // 7 AS weeks_since FROM f GROUP BY cohort_week)
+SELECT cohort_week, weeks_since, cohort_size, active_customers, active_customers / cohort_size AS retention
+FROM (SELECT *, (SELECT count(*) FROM w JOIN f ON w.user_id = f.user_id
+                 WHERE f.cohort_week = grid.cohort_week AND w.week = grid.cohort_week + CAST(7 * grid.weeks_since AS INTEGER)) AS active_customers FROM grid)
+"""
+
+REPLENISHMENT_DUE = with_ctes(LINES_CTE) + """, h AS (
+    SELECT c.user_id, l.product_id, count(DISTINCT CAST(placed_at AS DATE)) AS purchase_dates,
+           min(CAST(placed_at AS DATE)) AS first, max(CAST(placed_at AS DATE)) AS last_purchase,
+           (SELECT CAST(max(placed_at) AS DATE) FROM checkouts) AS today
+    FROM lines l JOIN checkouts c ON l.order_id = c.order_id WHERE l.product_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT user_id, product_id, purchase_dates, last_purchase, (last_purchase - first) / (purchase_dates - 1) AS mean_interval_days,
+       today - last_purchase AS days_since_last
+FROM h WHERE purchase_dates >= 3 AND (today - last_purchase) * (purchase_dates - 1) >= last_purchase - first
+"""
+
+PURCHASES_CTE = """bought AS (
+    SELECT o.user_id, o.order_number, l.product_id, l.reordered
+    FROM lines l JOIN (SELECT DISTINCT order_id, user_id, order_number FROM order_headers) o ON l.order_id = o.order_id
+    WHERE l.product_id IS NOT NULL
+)"""
+
+NEXT_ORDER_PRODUCTS = with_ctes(LINES_CTE, PURCHASES_CTE) + """, held AS (SELECT DISTINCT user_id, order_number, product_id FROM bought),
+follow AS (SELECT user_id, order_number, lead(order_number) OVER (PARTITION BY user_id ORDER BY order_number) AS next
+           FROM (SELECT DISTINCT user_id, order_number FROM held)),
+base AS (SELECT h.product_id, f.* FROM held h JOIN follow f ON h.user_id = f.user_id AND h.order_number = f.order_number WHERE f.next IS NOT NULL)
+SELECT b.product_id, n.product_id AS next_product_id, count(*) AS transitions,
+       count(*) / (SELECT count(*) FROM base x WHERE x.product_id = b.product_id) AS share
+FROM base b JOIN held n ON n.user_id = b.user_id AND n.order_number = b.next
+WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.user_id = b.user_id AND h.order_number = b.order_number AND h.product_id = n.product_id)
+GROUP BY 1, 2 HAVING count(*) > 10
+"""
+
+REORDER_FLAG_CHECK = with_ctes(LINES_CTE, PURCHASES_CTE) + """
+SELECT product_id, count(*) AS units, count(*) FILTER (flag) AS flagged, count(*) FILTER (again) AS true_reorders,
+       count(*) FILTER (again AND NOT flag) AS missed, count(*) FILTER (flag AND NOT again) AS false_flags
+FROM (SELECT product_id, coalesce(reordered = 1, false) AS flag,
+             order_number > min(order_number) OVER (PARTITION BY user_id, product_id) AS again FROM bought)
+GROUP BY product_id
+"""
+
 # Reference SQL by query name.
 BY_QUERY: dict[str, str] = {
     "dim_products": DIM_PRODUCTS,
@@ -609,4 +695,12 @@ BY_QUERY: dict[str, str] = {
     "eval_set_audit": EVAL_SET_AUDIT,
     "catalogue_gap_report": CATALOGUE_GAP_REPORT,
     "gap_token_audit": GAP_TOKEN_AUDIT,
+    "revenue_refresh": REVENUE_REFRESH,
+    "revenue_by_category_and_hour": REVENUE_BY_CATEGORY_AND_HOUR,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES,
+    "purchasing_trend": PURCHASING_TREND,
+    "weekly_cohort_retention": WEEKLY_COHORT_RETENTION,
+    "replenishment_due": REPLENISHMENT_DUE,
+    "next_order_products": NEXT_ORDER_PRODUCTS,
+    "reorder_flag_check": REORDER_FLAG_CHECK,
 }

@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import basket, gold, quality, silver
+from larder.operators import basket, gold, quality, sales, silver
 from larder.plans.analysis import DEFAULT_ANCHOR
 from larder.plans.model import Warehouse, anchor_id_by_name
 from larder.session import work_dir
@@ -179,6 +179,13 @@ def market_basket_refresh(spark: SparkSession, folder: str, more_than: int = bas
     return store.read("fact_market_basket")
 
 
+def revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Price every order line and publish the revenue fact; returns the published table."""
+    store, raw = _store(spark, "gold"), load(spark, folder)
+    store.refresh({"fact_revenue": sales.priced_lines(raw.lines(), raw.checkouts, raw.product_prices)})
+    return store.read("fact_revenue")
+
+
 def stored_companions(store: TableStore, products: DataFrame, name: str, k: int = 10) -> DataFrame:
     """The k most frequent companions of the product called ``name``, from the published pair table alone.
 

@@ -1,7 +1,8 @@
 """Readers for the delivered order tables stored as one Parquet file each.
 
 A folder holds ``aisles``, ``departments``, ``products``, ``order_headers``,
-``order_products__prior`` and ``order_products__train`` as ``<name>.parquet``.
+``order_products__prior`` and ``order_products__train`` as ``<name>.parquet``,
+and for questions of money and time ``checkouts`` and ``product_prices``.
 Reads are lazy; each job selects only the columns it uses, so the scans carry
 a pruned ``ReadSchema`` and any pushed filters.
 """
@@ -20,6 +21,9 @@ TABLES = (
     "order_products__train",
 )
 
+# Tables that only the jobs on money and time read.
+SALES_TABLES = ("checkouts", "product_prices")
+
 # Column types of the delivered tables; reading with a declared schema skips
 # schema inference from file footers.
 SCHEMAS = {
@@ -36,6 +40,8 @@ SCHEMAS = {
     "order_products__train": (
         "order_id bigint, product_id bigint, add_to_cart_order int, reordered smallint, delivered_at timestamp_ntz"
     ),
+    "checkouts": "order_id bigint, user_id bigint, placed_at timestamp_ntz",
+    "product_prices": "price_id bigint, product_id bigint, valid_from timestamp_ntz, price_cents bigint",
 }
 
 
@@ -72,7 +78,7 @@ def footer_rows(path: str) -> int | None:
 
 
 class Deliveries:
-    """The six delivered tables of one folder, each read on first use."""
+    """The delivered tables of one folder, each read on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -96,6 +102,9 @@ class Deliveries:
     prior = property(lambda self: self.table("order_products__prior"))
     train = property(lambda self: self.table("order_products__train"))
 
+    checkouts = property(lambda self: self.table("checkouts"))
+    product_prices = property(lambda self: self.table("product_prices"))
+
     def lines(self, with_source: bool = False) -> DataFrame:
         """Both line tables stacked (UNION ALL, no shuffle), repeats kept."""
         prior, train = self.prior, self.train

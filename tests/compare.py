@@ -8,12 +8,12 @@ import math
 import duckdb
 import pandas as pd
 
-from larder.sources.tables import TABLES
+from larder.sources.tables import SALES_TABLES, TABLES
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLES:
+    for name in TABLES + SALES_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
