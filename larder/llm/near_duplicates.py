@@ -55,35 +55,48 @@ def near_duplicate_components(docs: DataFrame, similarity: int = 75, id_col: str
     have n_shingles 0 and their own id as component; rows with a NULL id have
     no component. Repeated rows come back as often as they went in.
     """
-    if not 50 <= similarity <= 100:
-        raise ValueError("similarity must be from 50 to 100 per cent")
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sizes = texts.mapInArrow(lambda batches: _set_sizes(batches, length), "id bigint, n bigint, set bigint").checkpoint()
-    classes = sizes.where("n > 0 and id is not null").groupBy("set").agg(F.min("id").alias("id"))
-
-    clusters = _candidate_clusters(texts, similarity, length)
-    links = _verified_links(texts, classes.join(clusters, "set"), similarity, length).checkpoint()
-    components = connected_components(links).withColumnRenamed("node", "id")
-    by_set = classes.join(components, "id", "left").select("set", F.coalesce("component", "id").alias("component")).checkpoint()
-    return sizes.join(by_set, "set", "left").select(
+    rows = _grouped(docs, similarity, id_col, text_col, length)
+    return rows.select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))).alias("component_id"),
     )
 
 
-def keep_one_per_component(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays, once."""
-    id_col = options.get("id_col", "doc_id")
-    ids = near_duplicate_components(docs, **options).select(F.col(id_col).alias("_id"), F.col("component_id").alias("_first"))
-    gone = ids.where("_id <> _first").select("_id").distinct()
-    known = docs.where(F.col(id_col).isNotNull())
-    kept = known.join(gone, known[id_col] == gone["_id"], "left_anti").dropDuplicates([id_col])
+def keep_one_per_component(docs: DataFrame, similarity: int = 75, id_col: str = "doc_id", text_col: str = "text", length: int = 5) -> DataFrame:
+    """``docs`` without near duplicates: of each component the row with the smallest id stays, once.
+
+    Rows are told apart by id and text, so different texts under one id are judged each on its own.
+    Rows with a NULL id all stay, those without words once for each id.
+    """
+    rows = _grouped(docs, similarity, id_col, text_col, length).where("n > 0 and id is not null")
+    first = rows.groupBy("group").agg(F.min(F.struct("id", "of")).alias("first")).select("first.*")
+    gone = rows.select("id", "of").distinct().join(first, ["id", "of"], "left_anti").select(F.struct("id", "of").alias("_gone"))
+    known = docs.where(F.col(id_col).isNotNull()).withColumn("_row", F.struct(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("of")))
+    kept = known.join(gone, F.col("_row") == F.col("_gone"), "left_anti").dropDuplicates(["_row"]).drop("_row")
     return kept.unionByName(docs.where(F.col(id_col).isNull()))
 
 
+def _grouped(docs: DataFrame, similarity: int, id_col: str, text_col: str, length: int) -> DataFrame:
+    """(id, of, n, set, group, component) per row: hash of the text, size and name of its set, name and smallest id of its component."""
+    if not 50 <= similarity <= 100:
+        raise ValueError("similarity must be from 50 to 100 per cent")
+    checkpoint_dir(docs.sparkSession)
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("of"), F.col(text_col).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: _set_sizes(batches, length), "id bigint, of bigint, n bigint, set bigint").checkpoint()
+    classes = sizes.where("n > 0 and id is not null").groupBy("set").agg(F.min(F.struct("id", "of")).alias("first")).select("set", "first.*")
+
+    clusters = _candidate_clusters(texts, similarity, length)
+    links = _verified_links(texts, classes.join(clusters, "set"), similarity, length).checkpoint()
+    groups = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("group")).checkpoint()
+    # Checkpointed so that the join gets a bare shuffle on either side and a large group can be split.
+    smallest = groups.join(classes, "set").groupBy("group").agg(F.min("id").alias("component")).checkpoint()
+    by_set = classes.join(groups.join(smallest, "group"), "set", "left").select(
+        "set", F.coalesce("group", "set").alias("group"), F.coalesce("component", "id").alias("component")
+    )
+    return sizes.join(by_set.checkpoint(), "set", "left")
+
+
 def _set_id(hashes: np.ndarray) -> int:
     """Even 63-bit name of a shingle set."""
     total = np.array([mix(hashes + np.uint64(len(hashes))).sum(dtype=np.uint64)], np.uint64)
@@ -94,7 +107,7 @@ def _set_sizes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     for batch in batches:
         found = [s for _, data, bounds in text_slices(batch.column("text")) for s in shingle_sets(data, bounds, length)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(s) for s in found], pa.int64()), pa.array([_set_id(s) for s in found], pa.int64())], ["id", "n", "set"]
+            [batch.column("id"), batch.column("of"), pa.array([len(s) for s in found], pa.int64()), pa.array([_set_id(s) for s in found], pa.int64())], ["id", "of", "n", "set"]
         )
 
 
@@ -246,22 +259,23 @@ def _candidate_clusters(texts: DataFrame, similarity: int, length: int) -> DataF
 
 
 def _verified_links(texts: DataFrame, members: DataFrame, similarity: int, length: int) -> DataFrame:
-    """(src, dst) ids that join all linked members of a cluster, counted on their whole shingle sets."""
+    """(src, dst) sets that join all linked members of a cluster, counted on the whole shingle sets."""
     members = members.checkpoint()
     blocks = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).checkpoint()
     placed = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
     pairs = (
         _only_members(texts, members)
-        .join(placed, "id")
+        .dropDuplicates(["id", "of"])
+        .join(placed, ["id", "of"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "set", "text", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("set", "text", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     return pairs.groupBy("cluster", "low", "high").applyInArrow(lambda t: _links_within(t, similarity, length), "src bigint, dst bigint")
 
 
 def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Drop most texts outside ``members`` before they are shuffled, by a bitmap of fixed size (1 MB)."""
-    place = F.pmod(F.xxhash64("id"), F.lit(MEMBER_BITS))
+    place = F.pmod(F.xxhash64("id", "of"), F.lit(MEMBER_BITS))
     bitmap = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
@@ -269,31 +283,28 @@ def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
         texts.withColumn("bucket", F.bitmap_bucket_number(place))
         .join(F.broadcast(bitmap), "bucket")
         .where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-        .select("id", "text")
+        .select("id", "of", "text")
     )
 
 
 def _links_within(docs: pa.Table, similarity: int, length: int) -> pa.Table:
-    """Join every document to the smallest id it reaches by links among ``docs``."""
-    sets = [s for _, data, bounds in text_slices(docs.column("text")) for s in shingle_sets(data, bounds, length)]
-    given, ids = docs.column("set").to_pylist(), docs.column("id").to_numpy()
-    # An id given to several texts brings texts that the set was not made of.
-    kept = [i for i, s in enumerate(sets) if _set_id(s) == given[i]]
-    kept = sorted({ids[i]: i for i in kept}.values(), key=lambda i: ids[i])
-    sets, ids = [sets[i] for i in kept], ids[kept]
+    """Join every set to the smallest one it reaches by links among ``docs``."""
+    found = [s for _, data, bounds in text_slices(docs.column("text")) for s in shingle_sets(data, bounds, length)]
+    names, first = np.unique(docs.column("set").to_numpy(), return_index=True)
+    sets = [found[i] for i in first]
     linked = overlaps(sets)
     size = np.array([len(s) for s in sets])
     linked = 100 * linked >= similarity * (size[:, None] + size[None, :] - linked)
-    root = np.arange(len(ids))
+    root = np.arange(len(names))
     while True:
-        low = np.where(linked, root[None, :], len(ids)).min(axis=1, initial=len(ids))
+        low = np.where(linked, root[None, :], len(names)).min(axis=1, initial=len(names))
         low = np.minimum(low, root)
         low = low[low]
         if (low == root).all():
             break
         root = low
-    moved = root != np.arange(len(ids))
-    return pa.table({"src": pa.array(ids[moved], pa.int64()), "dst": pa.array(ids[root[moved]], pa.int64())})
+    moved = root != np.arange(len(names))
+    return pa.table({"src": pa.array(names[moved], pa.int64()), "dst": pa.array(names[root[moved]], pa.int64())})
 
 
 def overlaps(sets: list[np.ndarray], cells: int = 1 << 22) -> np.ndarray:

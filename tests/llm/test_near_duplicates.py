@@ -80,7 +80,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted(((r["doc_id"], r["component_id"]) for r in near_duplicate_components(docs).collect()), key=str)
     assert got == sorted([(1, 1), (1, 1), (None, None), (4, 1), (5, 5), (6, 6), (6, 6)], key=str)
     assert near_duplicate_components(docs.limit(0)).count() == 0
-    assert sorted(str(r["doc_id"]) for r in keep_one_per_component(docs).collect()) == ["1", "5", "6", "None"]
+    assert sorted(str(r["doc_id"]) for r in keep_one_per_component(docs).collect()) == ["1", "5", "6", "6", "None"]
+
+
+def test_different_texts_under_one_id_are_judged_each_on_its_own(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(20)) for w in "abc")
+    docs = spark.createDataFrame([(3, one), (5, one), (5, two), (5, three), (7, two), (7, two), (8, three + " x")], "doc_id bigint, text string")
+    got = sorted((r["doc_id"], r["component_id"]) for r in near_duplicate_components(docs).collect())
+    assert got == [(3, 3), (5, 3), (5, 5), (5, 5), (7, 5), (7, 5), (8, 5)]
+    assert sorted((r["doc_id"], r["text"][0]) for r in keep_one_per_component(docs).collect()) == [(3, "a"), (5, "b"), (5, "c")]
 
 
 def test_similarity_must_be_a_share(spark):
