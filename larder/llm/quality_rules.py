@@ -4,8 +4,8 @@ Two histograms describe a document: its characters by class and its words by
 the common words of its language. The references are the same histograms over
 all documents of the language. The Jensen-Shannon distance between the two is
 0 for equal shares and 1 for disjoint ones; junk such as lists of symbols or
-shouted text lies far from any language. Short texts have rough histograms, so
-they are judged by the plain counts alone.
+shouted text lies far from any language. Short texts have rough histograms that
+lie further off by chance, so they are allowed a larger distance.
 """
 
 from __future__ import annotations
@@ -77,14 +77,15 @@ def _repeated_words(words: Column) -> Column:
 
 def judge_quality(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-    min_words: int = 50, min_judged_words: int = 100, max_class_distance: float = 0.22, max_word_distance: float = 0.26,
+    min_words: int = 50, settled_words: int = 100, max_class_distance: float = 0.22, max_word_distance: float = 0.26,
 ) -> DataFrame:
     """(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, class_distance, word_distance).
 
     base_failed: fewer than ``min_words`` words, or more than half of them in
-    repeated windows of three. kept is false for those and for texts of at least
-    ``min_judged_words`` words that lie further from their language than the
-    distances given. NULL and empty texts have no words and fail; an unknown or
+    repeated windows of three. kept is false for those and for texts that lie
+    further from their language than the distances given, which hold from
+    ``settled_words`` words on. Texts of n words below that may lie further off by
+    1 / sqrt(n) - 1 / sqrt(``settled_words``), as chance moves them. NULL and empty texts have no words and fail; an unknown or
     NULL language is compared by character class with all texts of its kind.
     One row for each row of ``docs``, repeated rows included.
     """
@@ -123,7 +124,8 @@ def judge_quality(
         "word_distance": jensen_shannon(F.col("common"), F.slice("usual_common", 1, F.size("common"))),
         "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
     })
-    far = (F.col("n_words") >= min_judged_words) & ((F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance))
+    chance = 1 / F.sqrt(F.least(F.greatest("n_words", F.lit(1)), F.lit(settled_words))) - settled_words**-0.5
+    far = (F.col("class_distance") > max_class_distance + chance) | (F.col("word_distance") > max_word_distance + chance)
     return judged.select(id_col, *counts, "base_failed", (~F.col("base_failed") & ~far).alias("kept"), "class_distance", "word_distance")
 
 

@@ -36,6 +36,20 @@ def test_counts_and_verdicts(spark):
     assert not any(got[i]["kept"] for i in range(30, 33))
 
 
+def test_short_texts_are_judged_too(spark):
+    r = random.Random(3)
+    # Made-up English-like texts of 50 to 99 words; junk has symbols after every word or none of the common words.
+    common, rare = ["the", "of", "and", "to", "in", "that", "is"], [f"{a}{b}{c}" for a in "bcdfgh" for b in ("at", "on", "er") for c in ("ing", "ed", "ly")]
+    text = lambda n, share: " ".join(r.choice(common if r.random() < share else rare) for _ in range(n))
+    usual = [text(300, 0.4) for _ in range(40)]
+    clean = [text(n, 0.4) for n in range(50, 100, 5)]
+    junk = [" ".join(w + "###" for w in text(n, 0.4).split()) for n in range(50, 100, 5)] + [text(n, 0) for n in range(50, 100, 5)]
+    rows = [(i, t, "en") for i, t in enumerate(usual + clean + junk)]
+    got = {d["doc_id"]: d for d in judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not any(d["base_failed"] for d in got.values())
+    assert [i for i in got if not got[i]["kept"]] == [i for i in got if i >= 50]
+
+
 def test_counts_of_long_texts(spark):
     r = random.Random(5)
     rows = [(n, " ".join(f"{r.randrange(60)}" for _ in range(n)), "en") for n in (9000, 16383, 16384, 16385)]
