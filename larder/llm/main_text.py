@@ -2,9 +2,10 @@
 
 The pages of one host share their layout. Merged into one tree, a node of the
 layout is important if what it holds, or how it is laid out, differs from page
-to page (a high entropy), and noise if nearly all pages repeat it. Noise and
+to page (a high entropy), and noise if nearly all pages repeat it. What pages
+repeat there is cut; a page that holds something else there keeps it. Repeats and
 elements that say by their tag, role or class that they are not the article
-are cut from every page; the rest is its main text.
+are cut; the rest is the page's main text.
 """
 
 from __future__ import annotations
@@ -92,12 +93,20 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     yield from flush()
 
 
-def main_blocks(html: str, noise: set[str] = frozenset()) -> list[str]:
+def main_blocks(html: str, noise: dict[str, set[int]] | None = None) -> list[str]:
     """Text blocks of the article: inside article or main elements if the page has text there, else anywhere.
 
-    ``noise`` holds the style paths, joined by >, whose branches are cut.
+    ``noise`` holds digests of repeated texts by style path, joined by >. A branch is cut if its text is one of them.
     """
-    kept = [(path, text) for path, own, text in blocks_of(html) if own and not (noise and any(">".join(path[:i]) in noise for i in range(1, len(path) + 1)))]
+    kept = [(path, text) for path, own, text in blocks_of(html) if own]
+    if noise:
+        above = [[p for i in range(1, len(path) + 1) if (p := ">".join(path[:i])) in noise] for path, _ in kept]
+        held: dict[str, list[str]] = {}
+        for paths, (_, text) in zip(above, kept):
+            for p in paths:
+                held.setdefault(p, []).append(text)
+        cut = {p for p, texts in held.items() if _digest(texts) in noise[p]}
+        kept = [block for paths, block in zip(above, kept) if cut.isdisjoint(paths)]
     inner = [text for path, text in kept if any(s.split(".")[0] in ("article", "main") for s in path)]
     return inner or [text for _, text in kept]
 
@@ -126,17 +135,21 @@ def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def site_noise(pages: DataFrame, min_pages: int = 8, max_importance: float = 0.05) -> DataFrame:
-    """(host, noise): style paths of each host whose branches hold nearly the same on all of at least ``min_pages`` pages.
+    """(host, noise): style paths of each host whose branches hold nearly the same on all of at least ``min_pages`` pages, each with digests of the texts repeated there.
 
     Copies of a page count once. Importance is the entropy of what the pages hold, from 0 (all the same) to 1
-    (all different), of text or layout, whichever is larger.
+    (all different), of text or layout, whichever is larger. A text is repeated if at least ``min_pages`` pages
+    and one in a hundred hold it, so a path has at most a hundred.
     """
     held = pages.mapInArrow(_styles, "host string, path string, kind int, value bigint, page bigint").distinct()
-    counts = held.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = held.groupBy("host", "path", "kind", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     entropy = F.when(F.sum("n") > 1, 1 - F.sum(F.col("n") * F.log("n")) / (F.sum("n") * F.log(F.sum("n")))).otherwise(1.0)
     kinds = counts.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
     nodes = kinds.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
-    return nodes.where((F.col("pages") >= min_pages) & (F.col("importance") <= max_importance)).groupBy("host").agg(F.collect_set("path").alias("noise"))
+    noisy = nodes.where((F.col("pages") >= min_pages) & (F.col("importance") <= max_importance))
+    repeated = counts.where((F.col("kind") == 0) & (F.col("n") >= min_pages)).join(noisy, ["host", "path"]).where(100 * F.col("n") >= F.col("pages"))
+    texts = repeated.groupBy("host", "path").agg(F.collect_list("value").alias("texts"))
+    return texts.groupBy("host").agg(F.collect_list(F.struct("path", "texts")).alias("noise"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", **options) -> DataFrame:
@@ -153,7 +166,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(main_blocks(html or "", set(cut or ()))) for html, cut in zip(batch.column("html").to_pylist(), batch.column("noise").to_pylist())]
+            texts = ["\n".join(main_blocks(html or "", {n["path"]: set(n["texts"]) for n in repeated or ()})) for html, repeated in zip(batch.column("html").to_pylist(), batch.column("noise").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
     kinds = dict(pages.dtypes)

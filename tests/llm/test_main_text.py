@@ -22,6 +22,14 @@ def test_article_without_its_surroundings(spark):
     assert got[100] == "Only text here" and got[101] == "" and got[102] == "" and got[103] == "a < b <c>\nd"
 
 
+def test_own_text_stays_where_other_pages_repeat_theirs(spark):
+    # Made-up pages of one site: under the same path most repeat a list, three have one of their own.
+    lists = {i: f"<li>Step {i}<li>Next {i}" if i < 3 else "<li>Read also<li>Our news" for i in range(100)}
+    rows = [(i, "https://a.example.com/", f"<article><p>Text {i}</p><ul>{x}</ul></article>") for i, x in lists.items()]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Text {i}\nStep {i}\nNext {i}" if i < 3 else f"Text {i}" for i in range(100)}
+
+
 def test_branch_stays_without_other_pages():
     assert "Read our other pages" in main_blocks(PAGE.format(1))
 
