@@ -11,6 +11,7 @@ are cut; the rest is the page's main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -44,9 +45,9 @@ NEVER_NOISE = {"html", "body", "article", "main", "h1", "h2", "h3"}
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
 
-def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """(style path, belongs to the article by its markup, text) of each block of text, in page order."""
-    stack: list[tuple[str, str, bool]] = []  # tag, style, cut
+def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple[int, ...]]]:
+    """(style path, belongs to the article by its markup, text, places of the article and main elements around it) of each block of text, in page order."""
+    stack: list[tuple[str, str, bool, int]] = []  # tag, style, cut, place in the page
     parts: list[str] = []
     at, end = 0, len(html)
 
@@ -54,7 +55,7 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text:
-            yield tuple(s for t, s, _ in stack if t in BLOCKS and t != "p"), not any(c for *_, c in stack), text
+            yield tuple(s for t, s, *_ in stack if t in BLOCKS and t != "p"), not any(c for *_, c, _ in stack), text, tuple(n for t, *_, n in stack if t in ("article", "main"))
 
     while at < end:
         found = TOKEN.search(html, at)
@@ -89,26 +90,29 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             names = f"{given.get('class', '')} {given.get('id', '')}".strip()
             hidden = "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
             cut = tag not in ("html", "body") and (tag in NOT_ARTICLE or hidden or given.get("role", "").lower() in NOT_ARTICLE_ROLES or bool(names and NOT_ARTICLE_NAMES.search(names)))
-            stack.append((tag, f"{tag}.{re.sub(r'[0-9]+', '0', given.get('class', ''))}", cut))
+            stack.append((tag, f"{tag}.{re.sub(r'[0-9]+', '0', given.get('class', ''))}", cut, at))
     yield from flush()
 
 
 def main_blocks(html: str, noise: dict[str, set[int]] | None = None) -> list[str]:
-    """Text blocks of the article: inside article or main elements if the page has text there, else anywhere.
+    """Text blocks of the article: inside article and main elements if one of them holds most of the page's text, else anywhere.
 
     ``noise`` holds digests of repeated texts by style path, joined by >. A branch is cut if its text is one of them.
     """
-    kept = [(path, text) for path, own, text in blocks_of(html) if own]
+    kept = [(path, text, articles) for path, own, text, articles in blocks_of(html) if own]
     if noise:
-        above = [[p for i in range(1, len(path) + 1) if (p := ">".join(path[:i])) in noise] for path, _ in kept]
+        above = [[p for i in range(1, len(path) + 1) if (p := ">".join(path[:i])) in noise] for path, *_ in kept]
         held: dict[str, list[str]] = {}
-        for paths, (_, text) in zip(above, kept):
+        for paths, (_, text, _) in zip(above, kept):
             for p in paths:
                 held.setdefault(p, []).append(text)
         cut = {p for p, texts in held.items() if _digest(texts) in noise[p]}
         kept = [block for paths, block in zip(above, kept) if cut.isdisjoint(paths)]
-    inner = [text for path, text in kept if any(s.split(".")[0] in ("article", "main") for s in path)]
-    return inner or [text for _, text in kept]
+    sizes: Counter[int] = Counter()
+    for _, text, articles in kept:
+        sizes.update(dict.fromkeys(articles, len(text)))
+    most = 2 * max(sizes.values(), default=0) > sum(len(text) for _, text, _ in kept)
+    return [text for _, text, articles in kept if articles or not most]
 
 
 def _digest(parts: list[str]) -> int:
@@ -122,8 +126,8 @@ def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             held: dict[str, tuple[list, list]] = {}
             found = list(blocks_of(html or ""))
-            page = _digest([text for _, own, text in found if own])
-            for path, own, text in found:
+            page = _digest([text for _, own, text, _ in found if own])
+            for path, own, text, _ in found:
                 for i in range(1, len(path) + 1) if own else ():
                     if path[i - 1].split(".")[0] not in NEVER_NOISE:
                         branch = held.setdefault(">".join(path[:i]), ([], []))

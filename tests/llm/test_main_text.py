@@ -34,5 +34,13 @@ def test_branch_stays_without_other_pages():
     assert "Read our other pages" in main_blocks(PAGE.format(1))
 
 
+def test_text_beside_teasers_stays():
+    # Made-up page with its text in a plain element and cards for other pages.
+    text = "A long story of many words. " * 20
+    cards = "<article><h3>Other page</h3><p>Its first words</p></article>" * 3
+    assert text.strip() in main_blocks(f"<body><div>{text}</div>{cards}</body>")
+    assert main_blocks(f"<body><div>Welcome</div><article>{text}</article></body>") == [text.strip()]
+
+
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
