@@ -15,6 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,10 +29,17 @@ ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 NOT_ARTICLE = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu", "canvas", "object", "video", "audio"}
 NOT_ARTICLE_ROLES = {"navigation", "banner", "complementary", "contentinfo", "search", "dialog", "alert", "form", "menu"}
+# Whole class names and ids, alone or with words for their place and form: sidebar, site-footer, cookie-notice, but not has-sidebar or tag-social.
+_PLACE = r"(?<!\S)(?:(?:site|page|main|global|top|bottom|primary|secondary|sticky|mobile|post|article|entry)[_-]+)?"
+_FORM = (
+    r"(?:[_-]+(?:notices?|bar|banner|box|container|wrap(?:per)?|inner|list|links?|items?|menu|nav|navigation|area|section|block|buttons?|icons?|form|sign-?up|popup|modal|overlay"
+    r"|dialog|message|consent|widgets?|slot|unit|posts?|articles?|stories|content|[0-9]+))*(?!\S)"
+)
+COMMENT_NAMES = re.compile(rf"{_PLACE}(?:comments?|repl(?:y|ies)|respond){_FORM}", re.I)
 NOT_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|gdpr|header|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notices?|overlay|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|subscription|toolbar|widget)(?:$|[\s_-])",
+    rf"{_PLACE}(?:ads?|advert\w*|alert|banner|breadcrumbs?|consent|cookies?|disclaimer|discussion|footer|gdpr|menu|modal|nav|navbar|navigation|newsletter|notices?"
+    rf"|overlay|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|subscription|toolbar|widget){_FORM}"
+    r"|(?<!\S)(?:(?:site|main|global|top|mobile)[_-]+)?header(?!\S)",
     re.I,
 )
 BLOCKS = {
@@ -46,8 +54,31 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "
 
 
 def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple[int, ...]]]:
-    """(style path, belongs to the article by its markup, text, places of the article and main elements around it) of each block of text, in page order."""
-    stack: list[tuple[str, str, bool, int]] = []  # tag, style, cut, place in the page
+    """(style path, belongs to the article by its markup, text, places of the article and main elements around it) of each block of text, in page order.
+
+    The names of an element do not cut it if it is or holds the page's main article: the article or main element
+    with the most text, where that is more than all text that would be left.
+    """
+    found = list(_marked_blocks(html))
+    if any(cuts and articles for _, cuts, _, articles in found):
+        sizes: Counter[int] = Counter()
+        for _, cuts, text, articles in found:
+            # What is cut inside an article is no text of that article.
+            sizes.update({a: len(text) for a in articles if max(cuts, default=0) <= a})
+        main = max(sizes, key=sizes.get, default=0)
+        if sizes[main] > sum(len(text) for _, cuts, text, _ in found if not cuts):
+            spared = {c for _, cuts, _, articles in found if main in articles for c in cuts if c <= main}
+            found = [(path, () if spared.issuperset(cuts) else cuts, text, articles) for path, cuts, text, articles in found]
+    for path, cuts, text, articles in found:
+        yield path, not cuts, text, articles
+
+
+def _marked_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[float, ...], str, tuple[int, ...]]]:
+    """(style path, places of the elements that cut it, text, places of the article and main elements around it) of each block.
+
+    The place is infinite for elements that cut by more than a name, and for comments, which may be longer than the article.
+    """
+    stack: list[tuple[str, str, float, int]] = []  # tag, style, place if it cuts or else 0, place in the page
     parts: list[str] = []
     at, end = 0, len(html)
 
@@ -55,7 +86,7 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple[int
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         parts.clear()
         if text:
-            yield tuple(s for t, s, *_ in stack if t in BLOCKS and t != "p"), not any(c for *_, c, _ in stack), text, tuple(n for t, *_, n in stack if t in ("article", "main"))
+            yield tuple(s for t, s, *_ in stack if t in BLOCKS and t != "p"), tuple(c for *_, c, _ in stack if c), text, tuple(n for t, *_, n in stack if t in ("article", "main"))
 
     while at < end:
         found = TOKEN.search(html, at)
@@ -89,7 +120,12 @@ def blocks_of(html: str) -> Iterator[tuple[tuple[str, ...], bool, str, tuple[int
             given = {a.lower(): b or c or d for a, b, c, d in ATTRIBUTE.findall(rest)} if rest.strip() else {}
             names = f"{given.get('class', '')} {given.get('id', '')}".strip()
             hidden = "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")) is not None
-            cut = tag not in ("html", "body") and (tag in NOT_ARTICLE or hidden or given.get("role", "").lower() in NOT_ARTICLE_ROLES or bool(names and NOT_ARTICLE_NAMES.search(names)))
+            cut = 0
+            if tag not in ("html", "body"):
+                if tag in NOT_ARTICLE or hidden or given.get("role", "").lower() in NOT_ARTICLE_ROLES or names and tag != "main" and COMMENT_NAMES.search(names):
+                    cut = inf
+                elif names and NOT_ARTICLE_NAMES.search(names):
+                    cut = at
             stack.append((tag, f"{tag}.{re.sub(r'[0-9]+', '0', given.get('class', ''))}", cut, at))
     yield from flush()
 

@@ -42,5 +42,14 @@ def test_text_beside_teasers_stays():
     assert main_blocks(f"<body><div>Welcome</div><article>{text}</article></body>") == [text.strip()]
 
 
+def test_names_cut_no_article():
+    # Made-up pages whose layout or topic has the name of something that is usually cut.
+    text = "A long story of many words."
+    for outer, inner in [("content has-sidebar", "post"), ("site no-sidebar", ""), ("", "post category-cookies"), ("", "post tag-social"), ("widget", "post"), ("", "social")]:
+        page = f"<div class='{outer}'><article class='{inner}'><p>{text}</p><div class='share-buttons'>Share</div></article></div>"
+        assert main_blocks(f"<body>{page}<div class='site-footer'>Contact</div><div id='comments'><article>{text * 3}</article></div></body>") == [text]
+    assert main_blocks(f"<body><div class='content has-sidebar'>{text}</div><div class='sidebar'><article>Other</article></div></body>") == [text]
+
+
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
