@@ -1,9 +1,10 @@
 """Pack documents into training sequences of several permitted lengths by best fit.
 
 Longest first, a document goes into the open sequence that it fills best. If none
-has room, a new one is opened, of the permitted length that costs least for each
-token it can hold. Once all are placed, every sequence shrinks to the shortest permitted
-length for its contents.
+has room, a new one is opened. Once all are placed, every sequence shrinks to the
+shortest permitted length for its contents. Which length is best to open depends on
+what the other documents can fill, so all are packed once for each way to choose it,
+and the packing whose sequences cost least is kept.
 """
 
 from __future__ import annotations
@@ -23,6 +24,15 @@ LENGTHS = {2048: 2048 + 256, 4096: 4096 + 512, 8192: 8192 + 2048}
 def best_fit(sizes: list[int], lengths: dict[int, float]) -> tuple[list[int], list[int], list[int]]:
     """(sequence, offset) of each size and the length of each sequence. No size may exceed the longest length."""
     permitted = sorted(lengths)
+    # The length to open by the shortest one that holds the document: the cheapest for each token, or at least a given one.
+    ways = [{n: min((m for m in permitted if m >= n), key=lambda m: lengths[m] / m) for n in permitted}]
+    for least in permitted:
+        if (way := {n: max(n, least) for n in permitted}) not in ways:
+            ways.append(way)
+    return min((_best_fit(sizes, permitted, way) for way in ways), key=lambda packed: sum(lengths[n] for n in packed[2]))
+
+
+def _best_fit(sizes: list[int], permitted: list[int], opens: dict[int, int]) -> tuple[list[int], list[int], list[int]]:
     room: dict[int, list[int]] = {}  # open sequences by free space
     spaces: list[int] = []
     place, offset, opened, filled = [0] * len(sizes), [0] * len(sizes), [], []
@@ -35,7 +45,7 @@ def best_fit(sizes: list[int], lengths: dict[int, float]) -> tuple[list[int], li
             if not room[space]:
                 del room[space], spaces[at]
         else:
-            space = min((n for n in permitted if n >= size), key=lambda n: lengths[n] / n)
+            space = opens[permitted[bisect_left(permitted, size)]]
             own = len(opened)
             opened.append(space)
             filled.append(0)

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from larder.llm.packing import best_fit, pack_documents
+from larder.llm.packing import LENGTHS, best_fit, pack_documents
 
 
 def test_every_token_is_placed_once(spark):
@@ -33,6 +33,12 @@ def test_every_token_is_placed_once(spark):
     assert sum(wanted.values()) > 0.95 * sum(length for _, length in held)
 
 
+def test_documents_over_half_a_length_share_longer_sequences():
+    r = random.Random(7)
+    sizes = [r.randint(1030, 1360) for _ in range(5000)]
+    assert sum(best_fit(sizes, LENGTHS)[2]) < 1.2 * sum(sizes)
+
+
 def test_small_cases(spark):
     assert best_fit([], {8: 8}) == ([], [], [])
     assert best_fit([5, 3, 4, 4, 8], {8: 8, 16: 17})[2] == [8, 8, 8]
