@@ -37,19 +37,22 @@ def _impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, id, score) of the k best vectors of a block for each query, itself excepted; ties go to smaller ids."""
+    """(query, id, score) of the k best ids of a block for each query, its own excepted, each by its best vector; ties go to smaller ids."""
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
     score = np.zeros((len(queries), len(ids)))
     own = query_ids[:, None] == ids[None, :]
     length = np.sqrt((queries**2).sum(axis=1))
     open_ = np.arange(len(queries))
     members: list[tuple[int, np.ndarray]] = []
-    best = min(k, len(ids))
+    best = min(k, len(first))
     for held, rest in _impact_segments(vectors):
         score[open_] += queries[open_] @ held.T
         slack = length[open_, None] * rest[None, :] + 1e-6
         low = np.where(own[open_], -np.inf, score[open_] - slack)
+        if len(first) < len(ids):
+            low = np.maximum.reduceat(low, first, axis=1)
         least = np.partition(low, -best, axis=1)[:, -best]
         possible = (score[open_] + slack >= least[:, None]) & ~own[open_]
         # Few enough to score exactly, or all postings read.
@@ -61,7 +64,8 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     found = []
     for q, near in members:
         exact = np.rint(vectors[near] @ queries[q]).astype(np.int64)
-        top = np.lexsort((ids[near], -exact))[:k]
+        top = np.lexsort((ids[near], -exact))
+        top = top[np.sort(np.unique(ids[near][top], return_index=True)[1])[:k]]
         found.append((np.full(len(top), query_ids[q]), ids[near][top], exact[top]))
     return tuple(np.concatenate([f[i] for f in found]).astype(np.int64) if found else np.zeros(0, np.int64) for i in range(3))
 
@@ -73,22 +77,22 @@ def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         ids, vectors = table.column("id").to_numpy().astype(np.int64), np.array(table.column("vector").to_pylist(), np.int32)
         order = np.lexsort((*vectors.T[::-1], ids))
-        # All rows of an id are in one block; the first of them counts.
-        order = order[np.concatenate([[True], ids[order][1:] != ids[order][:-1]])]
+        # Equal rows are in one block and next to each other; the first of them counts.
+        order = order[np.concatenate([[True], (ids[order][1:] != ids[order][:-1]) | (vectors[order][1:] != vectors[order][:-1]).any(axis=1)])]
         return pa.table({"block": key[0:1], "ids": [ids[order].tobytes()], "vectors": [vectors[order].tobytes()]})
 
-    split = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    split = rows.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int"))
     return split.groupBy("block").applyInArrow(pack, "block int, ids binary, vectors binary")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(query_id, rank, id, score): the k vectors with the highest inner product for each query vector.
+    """(query_id, rank, id, score): the k ids whose vectors have the highest inner product with each query's.
 
     Components x count as floor(``scale`` * x). A vector with the query's own id
     is no candidate; ties go to smaller ids. Vectors that are NULL, empty or hold a
     NULL or non-finite component take no part, nor do rows with a NULL id. Repeated
-    rows count once; of different vectors with one id the smallest counts. All vectors
-    are of one length. Fewer candidates than k give fewer rows.
+    rows count once. Different vectors with one id all take part, as candidates and as
+    queries, and the best score counts. All vectors are of one length. Fewer candidates than k give fewer rows.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -108,5 +112,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in search_block(ids, matrix, query_ids, wanted, k)], ["query_id", "id", "score"])
 
     found = index.join(asked, "block").repartition(2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(search, "query_id bigint, id bigint, score bigint")
+    found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     best = top_k_per_group(found, ["query_id"], [F.desc("score"), F.asc("id")], k)
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -33,6 +33,22 @@ def test_same_as_all_products(spark):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_all_vectors_of_an_id_take_part(spark):
+    r = np.random.RandomState(5)
+    rows = [(int(i), [int(x) for x in r.randint(-90, 90, 8)]) for i in r.randint(0, 60, 900)]
+    vectors = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in rows], "vec_id bigint, embedding array<double>")
+    best = {}
+    for q, v in rows:
+        for i, w in rows if q % 50 == 0 else ():
+            if i != q:
+                best[q, i] = max(best.get((q, i), -math.inf), sum(a * b for a, b in zip(v, w)))
+    wanted = []
+    for query in (0, 50):
+        top = sorted((-s, i) for (q, i), s in best.items() if q == query)[:5]
+        wanted += [(query, rank, i, -s) for rank, (s, i) in enumerate(top, 1)]
+    assert sorted(map(tuple, nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).collect())) == wanted
+
+
 def test_block_stops_only_on_proof():
     r = np.random.RandomState(4)
     vectors = np.rint(r.standard_t(2, (500, 24)) * 9)
