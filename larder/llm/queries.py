@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.exact_copies import find_exact_copies
 from larder.llm.grading import fit_on_ratings, grade_documents, ratings_of
+from larder.llm.hard_negatives import mine_hard_negatives
 from larder.llm.language_model import score_texts
 from larder.llm.main_text import extract_main_text
 from larder.llm.mixing import mix_sources
@@ -15,6 +17,7 @@ from larder.llm.packing import pack_documents, token_estimate
 from larder.llm.quality_rules import judge_quality
 from larder.llm.repeated_passages import remove_repeated_passages
 from larder.llm.shards import shard_rows
+from larder.llm.source_audit import audit_sources
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +79,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a model of nine tenths of them, chosen by the hash of their ids."""
     return score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms and the other sources that set each source of a language apart."""
+    return audit_sources(_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which row of each text stays: the one with the largest id."""
+    return find_exact_copies(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, after every seventh took on the next of ten labels."""
+    vectors = _table(spark, folder, "embeddings")
+    vectors = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, F.pmod(F.col("label") + 1, F.lit(10))).otherwise(F.col("label")))
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
