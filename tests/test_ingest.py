@@ -68,6 +68,46 @@ def test_any_extra_field_keeps_the_whole_file_out(spark, tmp_path, row):
     assert sorted((r["x"], r["y"]) for r in csv_ingest.read_bronze(spark, wh, "aisles").collect()) == [("5, 5", "6"), ("7", None)]
 
 
+def test_quote_marks_inside_bare_fields_hide_no_extra_field(spark, tmp_path):
+    inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    write(f"{inbound}/a/products.csv", 'x,y,z\n5" x,6" y,c,d\n')
+    write(f"{inbound}/b/products.csv", 'x,y,z\n5" x,6" y,c\n"""7"" a, b",,"8"""\n', mtime=1_767_664_800.0)
+    csv_ingest.ingest_new_files(spark, inbound, wh)
+    assert [(r["error"], r["rows_kept_out"]) for r in csv_ingest.quarantined(spark, wh).collect()] == [("extra fields", 1)]
+    assert sorted(bronze_rows(spark, wh, "products"), key=str) == [('"7" a, b', None, '8"'), ('5" x', '6" y', "c")]
+
+
+def test_large_files_are_read_in_pieces_unless_records_span_lines(spark, tmp_path):
+    inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    lines = [f'{i},"a, b",5" {i}\n' for i in range(20_000)]
+    write(f"{inbound}/a/lines.csv", "id,name,size\n" + "".join(lines))
+    write(f"{inbound}/b/lines.csv", "id,name,size\n" + "".join(lines[:9000]) + '-1,"two\nlines",x\n', mtime=1_767_664_800.0)
+    write(f"{inbound}/c/lines.csv", "id,name,size\r\n1,x,2\r\n", mtime=1_767_664_801.0)
+    paths = [f"file:{inbound}/{d}/lines.csv" for d in "abc"]
+    split = csv_ingest.files_of_one_line_records(spark, paths)
+    assert split == {f"{inbound}/a/lines.csv", f"{inbound}/c/lines.csv"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        columns = ["id", "name", "size"]
+        assert csv_ingest.read_raw_csv(spark, paths[:1], columns, multi_line=False).rdd.getNumPartitions() > 3
+        log = csv_ingest.ingest_new_files(spark, inbound, wh, whole_file_bytes=10)
+        assert sorted(r["rows_loaded"] for r in log.collect()) == [1, 9001, 20_000]
+        got = csv_ingest.read_bronze(spark, wh, "lines")
+        assert got.where("id = -1").first()["name"] == "two\nlines"
+        assert got.where("name = 'a, b' and size = concat('5\" ', id)").count() == 29_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_paths_with_special_characters(spark, tmp_path):
+    inbound, wh = str(tmp_path / "in coming%20+é"), str(tmp_path / "wh")
+    write(f"{inbound}/a b+c/aisles.csv", "x,y\n1,2\n")
+    write(f"{inbound}/_part/aisles.csv", "x,y\n3,4\n")
+    assert [r["rows_loaded"] for r in csv_ingest.ingest_new_files(spark, inbound, wh).collect()] == [1]
+    assert bronze_rows(spark, wh, "aisles") == [("1", "2")]
+
+
 def test_stream_keeps_rows_with_extra_fields_aside(spark, tmp_path):
     from larder.streaming.jobs import run_bronze_stream
 
