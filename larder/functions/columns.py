@@ -49,6 +49,9 @@ ORDER_CATEGORIES: tuple[tuple[int, str, str | None], ...] = (
 # optional exponent, and nothing after it, not even a newline. Rejects inf, nan, 1d, hex and blanks.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# What the values of a text column are, from no values to any text.
+KINDS = ("empty", "integer", "decimal", "text")
+
 # Default weekend days for the current schema (Sunday is 0) and for the
 # earlier schema, which treated Sunday and Monday as the weekend.
 WEEKEND_DAYS = (0, 6)
@@ -80,6 +83,13 @@ def is_decimal(c: str | Column) -> Column:
     return F.trim(col_of(c)).rlike(DECIMAL_PATTERN)
 
 
+def value_kind(c: str | Column) -> Column:
+    """Place in ``KINDS`` of one text, trimmed of spaces; NULL for NULL. A column's kind is the highest of its values."""
+    c = F.trim(col_of(c))
+    decimal = c.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), 1).when(decimal, 2).when(c.isNotNull(), 3)
+
+
 def parse_gap(c: str | Column) -> Column:
     """Day gap text to double; anything that is not a finite decimal is NULL.
 
