@@ -2,9 +2,9 @@
 
 Each refresh writes new versions of its tables into a ``TableStore``,
 checks them and publishes them together; a failure raises and leaves the
-previously published versions current. The daily refresh chains bronze
-ingestion, silver, gold and the pair table in one application and stops at
-the first failure.
+previously published versions current. The daily refresh loads new deliveries
+and rebuilds only the tables that read something new, directly or through
+another table, and publishes them all at once.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from larder.plans.model import Warehouse, anchor_id_by_name
 from larder.session import work_dir
 from larder.sources import csv_ingest
 from larder.sources.store import Layout, TableStore
-from larder.sources.tables import load, with_archive_name
+from larder.sources.tables import SCHEMAS, load, with_archive_name
 
 SILVER_TABLES = ("aisles", "departments", "products", "orders", "order_products")
 BRONZE_TABLES = (
@@ -47,6 +47,9 @@ GOLD_KEYS_V1 = {
     "dim_users_v1": ["user_id"],
 }
 
+# Orders and their lines meet by order in the line fact and the baskets: in
+# buckets of order ids they do so without a shuffle.
+SILVER_LAYOUTS = {"orders": Layout(bucket_by=("order_id",)), "order_products": Layout(bucket_by=("order_id",))}
 GOLD_LAYOUTS = {"fact_orders": Layout(cluster_by=("order_id",))}
 PAIR_LAYOUT = Layout(cluster_by=("product_id_A", "product_id_B"))
 
@@ -69,10 +72,8 @@ def silver_from_bronze(bronze: Mapping[str, DataFrame], load_time: dt.datetime |
 
 
 def refresh_silver(store: TableStore, bronze: Mapping[str, DataFrame], load_time: dt.datetime | None = None) -> DataFrame:
-    """Rebuild all silver tables; order lines are written for columnar scans by order."""
-    tables = silver_from_bronze(bronze, load_time)
-    layouts = {"order_products": Layout(cluster_by=("order_id",))}
-    return store.refresh(tables, layouts)
+    """Rebuild all silver tables; orders and their lines are written in buckets of order ids."""
+    return store.refresh(silver_from_bronze(bronze, load_time), SILVER_LAYOUTS)
 
 
 def gold_from_silver(spark: SparkSession, s: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -110,30 +111,80 @@ def refresh_pairs(store: TableStore, order_products: DataFrame, more_than: int =
     return store.refresh({"fact_market_basket": pairs}, {"fact_market_basket": PAIR_LAYOUT})
 
 
-def read_silver(store: TableStore) -> dict[str, DataFrame]:
-    return {name: store.read(name) for name in SILVER_TABLES}
+# What each warehouse table reads. Tables are named <layer>/<table>.
+READS = {
+    "silver/aisles": ("bronze/aisles",),
+    "silver/departments": ("bronze/departments",),
+    "silver/products": ("bronze/products",),
+    "silver/orders": ("bronze/order_headers",),
+    "silver/order_products": ("bronze/order_products__prior", "bronze/order_products__train"),
+    "gold/dim_products": ("silver/products", "silver/departments", "silver/aisles"),
+    "gold/dim_time_slot": ("silver/orders",),
+    "gold/dim_users": ("silver/orders",),
+    "gold/dim_order_category": (),
+    "gold/fact_orders": ("silver/orders",),
+    "gold/fact_order_items": ("silver/order_products", "silver/orders"),
+    "gold/fact_market_basket": ("silver/order_products",),
+}
+
+
+def _in_layer(layer: str, named: Mapping) -> dict:
+    return {f"{layer}/{name}": value for name, value in named.items()}
+
+
+def _bronze_tables(spark: SparkSession, warehouse: str, loaded: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The bronze tables; one without rows so far is empty."""
+    audit = "_source_file_name string, _etl_load_datetime timestamp_ntz"
+
+    def empty(table: str) -> DataFrame:
+        names = [column.split()[0] for column in SCHEMAS[table].split(", ")]
+        return spark.createDataFrame([], ", ".join([*(f"{n} string" for n in names if n != "delivered_at"), audit]))
+
+    return {t: csv_ingest.read_bronze(spark, warehouse, t) if t in loaded else empty(t) for t in BRONZE_TABLES}
+
+
+def refresh_changed(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rebuild every warehouse table that reads something new and publish them together.
+
+    Each version records the versions of the tables it was built from; a table is
+    rebuilt if these are no longer the current ones. Returns (layer, table_name, rows) of the
+    rebuilt tables. A failure is raised and leaves all tables as they were.
+    """
+    store = TableStore(spark, warehouse)
+    current, built = store.current(), {}
+    # A bronze table's version is the number and last load time of its deliveries.
+    loaded = csv_ingest.loaded_versions(spark, warehouse)
+    versions = {f"bronze/{name}": loaded.get(name, "") for name in BRONZE_TABLES}
+    layouts = _in_layer("silver", SILVER_LAYOUTS) | _in_layer("gold", GOLD_LAYOUTS | {"fact_market_basket": PAIR_LAYOUT})
+    checks = _in_layer("gold", _key_checks(GOLD_KEYS))
+
+    def rebuild(layer: str, frames: Mapping[str, DataFrame]) -> None:
+        inputs = {name: {source: versions[source] for source in reads} for name, reads in READS.items() if name.startswith(layer)}
+        stale = {n: frames[n] for n, read in inputs.items() if n not in current or dict(current[n].inputs) != read}
+        built.update(store.build(stale, layouts, checks, inputs) if stale else {})
+        versions.update({name: (built.get(name) or current[name]).path for name in inputs})
+
+    rebuild("silver", _in_layer("silver", silver_from_bronze(_bronze_tables(spark, warehouse, loaded))))
+    silver_tables = {name: store.read_version(built.get(f"silver/{name}") or current[f"silver/{name}"]) for name in SILVER_TABLES}
+    gold_tables = gold_from_silver(spark, silver_tables) | {"fact_market_basket": basket.product_pairs(silver_tables["order_products"])}
+    rebuild("gold", _in_layer("gold", gold_tables))
+    if built:
+        store.publish(built)
+    return spark.createDataFrame([(*name.split("/"), v.rows) for name, v in built.items()], "layer string, table_name string, rows bigint")
 
 
 def daily_refresh(spark: SparkSession, inbound: str, warehouse: str, recursive: bool = True) -> DataFrame:
-    """New deliveries to bronze, then silver, gold and the pair table, in order.
+    """Load new deliveries into bronze, then bring silver, gold and the pair table up to date.
 
-    Returns (layer, table_name, rows) for every table written. Each step
-    runs only if the previous one succeeded; the first failure is raised and
-    later layers keep their previous versions.
+    Returns (layer, table_name, rows) for every table of the warehouse. The
+    first failure is raised and all published tables keep their previous versions.
     """
     csv_ingest.ingest_new_files(spark, inbound, warehouse, recursive=recursive)
-    bronze = {t: csv_ingest.read_bronze(spark, warehouse, t) for t in BRONZE_TABLES}
-    bronze_counts = spark.createDataFrame(
-        [(t, df.count()) for t, df in bronze.items()], "table_name string, rows bigint"
-    ).withColumn("layer", F.lit("bronze"))
-    silver_store = TableStore(spark, f"{warehouse}/silver")
-    gold_store = TableStore(spark, f"{warehouse}/gold")
-    silver_counts = refresh_silver(silver_store, bronze).withColumn("layer", F.lit("silver"))
-    silver_tables = read_silver(silver_store)
-    gold_counts = refresh_gold(gold_store, silver_tables).withColumn("layer", F.lit("gold"))
-    pair_counts = refresh_pairs(gold_store, silver_tables["order_products"]).withColumn("layer", F.lit("gold"))
-    out = bronze_counts.unionByName(silver_counts).unionByName(gold_counts).unionByName(pair_counts)
-    return out.select("layer", "table_name", "rows")
+    refresh_changed(spark, warehouse)
+    loaded = csv_ingest.read_log(spark, warehouse).where("status = 'loaded'").groupBy("target_table").agg(F.sum("rows_loaded").alias("rows"))
+    bronze = loaded.where(F.col("target_table").isin(*BRONZE_TABLES)).select(F.lit("bronze").alias("layer"), F.col("target_table").alias("table_name"), "rows")
+    tables = [(*name.split("/"), version.rows) for name, version in TableStore(spark, warehouse).current().items() if name in READS]
+    return bronze.unionByName(spark.createDataFrame(tables, "layer string, table_name string, rows bigint"))
 
 
 # Jobs over a folder of Parquet deliveries, publishing into the session's work area.
