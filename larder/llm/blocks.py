@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 BLOCK = "_larder_block"
 
 
+def matrix_of(rows: pa.Array | pa.ChunkedArray, width: int, fill: int = 0) -> np.ndarray:
+    """Lists of whole numbers as rows of one length, short ones filled up."""
+    if isinstance(rows, pa.ChunkedArray):
+        rows = rows.combine_chunks()
+    sizes = rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    out = np.full((len(rows), width), fill, np.int64)
+    at = np.repeat(np.arange(len(sizes)), sizes)
+    out[at, np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = rows.flatten().to_numpy(zero_copy_only=False)
+    return out
+
+
 def in_blocks(docs: DataFrame, text_col: str, size: int) -> DataFrame:
     """``docs`` with a block number; blocks hold about ``size`` bytes of text, one text is never cut."""
     total = docs.agg(F.sum(F.octet_length(text_col).cast("bigint"))).first()[0] or 0

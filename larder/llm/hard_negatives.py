@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import top_k_per_group
+from larder.llm.blocks import matrix_of
 from larder.session import checkpoint_dir
 
 BLOCK_ROWS = 4096
@@ -150,17 +151,6 @@ class WindowSearch:
         self.floor = np.where(self.low <= self.high, bar, _MOST).min(axis=1)
 
 
-def _matrix(rows: pa.Array | pa.ChunkedArray, width: int, fill: int = 0) -> np.ndarray:
-    """Lists of whole numbers as rows of one length, short ones filled up."""
-    if isinstance(rows, pa.ChunkedArray):
-        rows = rows.combine_chunks()
-    sizes = rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.full((len(rows), width), fill, np.int64)
-    at = np.repeat(np.arange(len(sizes)), sizes)
-    out[at, np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = rows.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def _lifted(vectors: np.ndarray, reach: float) -> np.ndarray:
     """Indexed vectors with the component that makes them all ``reach`` long."""
     vectors = vectors.astype(np.float64)
@@ -173,7 +163,7 @@ def _packed(rows: DataFrame, unit: str, width: int, windows: int = 0) -> DataFra
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         packed = {c: [table[c].to_numpy().tobytes()] for c in ("key", "id", "label")}
-        packed |= {"vector": [_matrix(table["vector"], width).tobytes()]} | {c: [_matrix(table[c], windows, fill).tobytes()] for c, fill in bounds.items()}
+        packed |= {"vector": [matrix_of(table["vector"], width).tobytes()]} | {c: [matrix_of(table[c], windows, fill).tobytes()] for c, fill in bounds.items()}
         return pa.table({unit: pa.array([key[0].as_py()], pa.int64()), **packed})
 
     return rows.groupBy(unit).applyInArrow(pack, ", ".join([f"{unit} bigint", *(f"{c} binary" for c in ("key", "id", "label", "vector", *bounds))]))
@@ -233,13 +223,13 @@ def mine_hard_negatives(
     width = max(width, asked_width)
 
     sample = rows.orderBy(F.xxhash64("vector")).limit(ROOT_SAMPLE).select("vector").toArrow()["vector"]
-    sampled = _lifted(_matrix(sample, width), reach) if len(sample) else np.zeros((1, width + 1))
+    sampled = _lifted(matrix_of(sample, width), reach) if len(sample) else np.zeros((1, width + 1))
     points = spread_points(sampled, min(ROOT_WAYS, count // (LABEL_GROUPS * BLOCK_ROWS) + 1))
     ways = len(points)
 
     def deal(batches):
         for batch in batches:
-            gap = distances(_lifted(_matrix(batch["vector"], width), reach), points)
+            gap = distances(_lifted(matrix_of(batch["vector"], width), reach), points)
             yield batch.append_column("subtree", pa.array(gap.argmin(axis=1))).append_column("gap", pa.array(list(gap), pa.list_(pa.float64())))
 
     def dealt(rows: DataFrame) -> DataFrame:
@@ -277,9 +267,9 @@ def mine_hard_negatives(
 
     def route(batches):
         for batch in batches:
-            vectors = _matrix(batch["vector"], width).astype(np.float64)
+            vectors = matrix_of(batch["vector"], width).astype(np.float64)
             size = (vectors**2).sum(axis=1) + reach**2
-            low, high = _matrix(batch["low"], positives, _MOST), _matrix(batch["high"], positives, _LEAST)
+            low, high = matrix_of(batch["low"], positives, _MOST), matrix_of(batch["high"], positives, _LEAST)
             inner, outer = (np.sqrt(np.maximum(size - 2.0 * s, 0)) for s in (high.max(axis=1), low.min(axis=1)))
             at, subtree = np.nonzero(root.survivors(np.column_stack([vectors, np.zeros(len(vectors))]), inner, outer))
             yield batch.take(pa.array(at)).append_column("subtree", pa.array(subtree))

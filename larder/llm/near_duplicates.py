@@ -67,14 +67,17 @@ def keep_one_per_component(docs: DataFrame, similarity: int = 75, id_col: str =
     """``docs`` without near duplicates: of each component the row with the smallest id stays, once.
 
     Rows are told apart by id and text, so different texts under one id are judged each on its own.
-    Rows with a NULL id all stay, those without words once for each id.
+    Rows without an id come after all others, so of copies without one a single row stays. Texts
+    without words stay once for each id.
     """
-    rows = _grouped(docs, similarity, id_col, text_col, length).where("n > 0 and id is not null")
+    text_hash = F.xxhash64(text_col)
+    stand_in = F.lit(1 << 62) + F.shiftrightunsigned(text_hash, 2)
+    row_id = F.coalesce(F.col(id_col).cast("bigint"), stand_in).alias("id")
+    rows = _grouped(docs.select(row_id, F.col(text_col).alias("text")), similarity, "id", "text", length).where("n > 0")
     first = rows.groupBy("group").agg(F.min(F.struct("id", "of")).alias("first")).select("first.*")
-    gone = rows.select("id", "of").distinct().join(first, ["id", "of"], "left_anti").select(F.struct("id", "of").alias("_gone"))
-    known = docs.where(F.col(id_col).isNotNull()).withColumn("_row", F.struct(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("of")))
-    kept = known.join(gone, F.col("_row") == F.col("_gone"), "left_anti").dropDuplicates(["_row"]).drop("_row")
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    gone = rows.select("id", "of").distinct().join(first, ["id", "of"], "left_anti").select(F.struct("id", "of").alias("row"))
+    known = docs.select(F.struct("*").alias("doc"), F.struct(row_id, text_hash.alias("of")).alias("row"))
+    return known.join(gone, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 
 def _grouped(docs: DataFrame, similarity: int, id_col: str, text_col: str, length: int) -> DataFrame:

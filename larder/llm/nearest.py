@@ -4,78 +4,102 @@ Vectors are whole numbers. A block of the index keeps a posting for each vector
 and dimension in segments by impact, the size of the component. Queries take
 the segments of highest impact first and add them to the scores of all vectors
 of the block. What a vector can still gain is bounded by the length of its
-unread postings times that of the query's. Once no vector outside the k best
-can reach them by this bound, reading stops; those that may belong to the
-result get their exact score.
+unread postings times that of the query's. Once this leaves few vectors that can
+be among the k best, reading stops, and these get their exact score. If a
+segment has ruled out next to nothing, as on vectors without large components,
+further ones would not pay, and all that is left is read in one go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import top_k_per_group
+from larder.llm.blocks import matrix_of
 
 INDEX_ROWS = 4096
 QUERY_ROWS = 512
 SEGMENTS = 6
 
 
-def _impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Postings from high to low impact, a matrix each, with the length of each vector's unread rest."""
+def _impact_segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Postings from high to low impact: the dimensions that have any, their postings, and the length of each vector's unread rest."""
     size = np.abs(vectors)
-    levels = size.max() * 0.62 ** np.arange(1, SEGMENTS) if vectors.size else np.zeros(SEGMENTS - 1)
-    out, above = [], np.inf
-    for level in [*levels, -1]:
+    above = np.inf
+    for level in [*(size.max(initial=0) * 0.62 ** np.arange(1, SEGMENTS)), -1]:
         held = (size < above) & (size >= level)
-        rest = np.sqrt(((vectors * (size < level)) ** 2).sum(axis=1))
-        out.append((np.where(held, vectors, 0), rest))
+        used = np.flatnonzero(held.any(axis=0))
+        yield used, np.where(held, vectors, 0)[:, used], np.sqrt(((vectors * (size < level)) ** 2).sum(axis=1))
         above = level
-    return out
+
+
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, exact at any size; those beyond 64 bits become the nearest number that fits."""
+    if vectors.shape[1] * float(np.abs(vectors).max(initial=0)) * float(np.abs(query).max(initial=0)) < 2**53:
+        return np.rint(vectors.astype(np.float64) @ query.astype(np.float64)).astype(np.int64)
+    limits = np.iinfo(np.int64)
+    return np.clip(vectors.astype(object) @ query.astype(object), limits.min + 1, limits.max).astype(np.int64)
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, id, score) of the k best ids of a block for each query, its own excepted, each by its best vector; ties go to smaller ids."""
     order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+    ids, whole = ids[order], vectors[order]
+    vectors, asked = whole.astype(np.float64), queries.astype(np.float64)
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
     score = np.zeros((len(queries), len(ids)))
     own = query_ids[:, None] == ids[None, :]
-    length = np.sqrt((queries**2).sum(axis=1))
+    length, reach = np.sqrt((asked**2).sum(axis=1)), np.sqrt((vectors**2).sum(axis=1))
     open_ = np.arange(len(queries))
     members: list[tuple[int, np.ndarray]] = []
     best = min(k, len(first))
-    for held, rest in _impact_segments(vectors):
-        score[open_] += queries[open_] @ held.T
-        slack = length[open_, None] * rest[None, :] + 1e-6
-        low = np.where(own[open_], -np.inf, score[open_] - slack)
-        if len(first) < len(ids):
-            low = np.maximum.reduceat(low, first, axis=1)
-        least = np.partition(low, -best, axis=1)[:, -best]
-        possible = (score[open_] + slack >= least[:, None]) & ~own[open_]
+    segments = _impact_segments(vectors)
+    for used, held, rest in segments:
+        score[open_] += asked[np.ix_(open_, used)] @ held.T
+        # What is unread, and what rounding may have cost.
+        slack = length[open_, None] * (rest + 1e-12 * reach)[None, :] + 1e-6
+        possible = _possible(score[open_], slack, own[open_], first, best)
+        left = possible.sum(axis=1)
         # Few enough to score exactly, or all postings read.
-        done = (possible.sum(axis=1) <= 4 * k) | (not rest.any())
+        done = (left <= 4 * k) | (not rest.any())
         members += [(int(q), np.flatnonzero(p)) for q, p in zip(open_[done], possible[done])]
-        open_ = open_[~done]
+        idle = ~done & (left > 0.9 * len(ids))
+        if idle.any():
+            score[open_[idle]] = asked[open_[idle]] @ vectors.T
+            possible = _possible(score[open_[idle]], length[open_[idle], None] * 1e-12 * reach[None, :] + 1e-6, own[open_[idle]], first, best)
+            members += [(int(q), np.flatnonzero(p)) for q, p in zip(open_[idle], possible)]
+        open_ = open_[~done & ~idle]
         if not len(open_):
             break
     found = []
     for q, near in members:
-        exact = np.rint(vectors[near] @ queries[q]).astype(np.int64)
+        exact = exact_scores(whole[near], queries[q])
         top = np.lexsort((ids[near], -exact))
         top = top[np.sort(np.unique(ids[near][top], return_index=True)[1])[:k]]
         found.append((np.full(len(top), query_ids[q]), ids[near][top], exact[top]))
     return tuple(np.concatenate([f[i] for f in found]).astype(np.int64) if found else np.zeros(0, np.int64) for i in range(3))
 
 
-def _packed(rows: DataFrame, block_rows: int) -> DataFrame:
+def _possible(score: np.ndarray, slack: np.ndarray, own: np.ndarray, first: np.ndarray, best: int) -> np.ndarray:
+    """Which vectors can be among the ``best`` ids, if scores are off by ``slack`` at most; ``first`` marks where each id begins."""
+    low = np.where(own, -np.inf, score - slack)
+    if len(first) < low.shape[1]:
+        low = np.maximum.reduceat(low, first, axis=1)
+    least = np.partition(low, -best, axis=1)[:, -best]
+    return (score + slack >= least[:, None]) & ~own
+
+
+def _packed(rows: DataFrame, block_rows: int, width: int) -> DataFrame:
     """Blocks of about ``block_rows`` vectors, each one row of packed numbers."""
     blocks = rows.count() // block_rows + 1
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
-        ids, vectors = table.column("id").to_numpy().astype(np.int64), np.array(table.column("vector").to_pylist(), np.int32)
+        ids, vectors = table.column("id").to_numpy().astype(np.int64), matrix_of(table.column("vector"), width)
         order = np.lexsort((*vectors.T[::-1], ids))
         # Equal rows are in one block and next to each other; the first of them counts.
         order = order[np.concatenate([[True], (ids[order][1:] != ids[order][:-1]) | (vectors[order][1:] != vectors[order][:-1]).any(axis=1)])]
@@ -90,25 +114,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
 
     Components x count as floor(``scale`` * x). A vector with the query's own id
     is no candidate; ties go to smaller ids. Vectors that are NULL, empty or hold a
-    NULL or non-finite component take no part, nor do rows with a NULL id. Repeated
+    NULL or non-finite component take no part, nor do rows with a NULL id; missing components of
+    shorter vectors count as 0. Components and scores beyond 64 bits count as the nearest number that fits. Repeated
     rows count once. Different vectors with one id all take part, as candidates and as
-    queries, and the best score counts. All vectors are of one length. Fewer candidates than k give fewer rows.
+    queries, and the best score counts. Fewer candidates than k give fewer rows.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
         sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        numbers = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+        numbers = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
         return rows.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & sound).select(F.col(id_col).alias("id"), numbers.alias("vector"))
 
-    index, asked = _packed(whole(vectors), INDEX_ROWS), whole(queries)
+    longest = whole(vectors).unionByName(whole(queries)).agg(F.max(F.size("vector")))
+    width = longest.first()[0] or 0
+    index, asked = _packed(whole(vectors), INDEX_ROWS, width), whole(queries)
     blocks = vectors.count() // INDEX_ROWS + 1
-    asked = _packed(asked, QUERY_ROWS).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks))).alias("block"))
+    asked = _packed(asked, QUERY_ROWS, width).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks))).alias("block"))
 
     def search(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = (np.frombuffer(row[c], np.int64) for c in ("ids", "query_ids"))
-                matrix, wanted = (np.frombuffer(row[c], np.int32).reshape(len(i), -1).astype(np.float64) for c, i in (("vectors", ids), ("queries", query_ids)))
+                matrix, wanted = (np.frombuffer(row[c], np.int64).reshape(len(i), -1) for c, i in (("vectors", ids), ("queries", query_ids)))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in search_block(ids, matrix, query_ids, wanted, k)], ["query_id", "id", "score"])
 
     found = index.join(asked, "block").repartition(2 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(search, "query_id bigint, id bigint, score bigint")

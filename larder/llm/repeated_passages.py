@@ -63,10 +63,12 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", length: in
 
 def without_repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
     """``docs`` with the remaining text in ``text_col``; a character cut in half at a passage's edge goes too."""
-    kept = remove_repeated_passages(docs, text_col, length)
-    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(F.col(text_col))
+    # Numbered, the given columns can't clash with the new ones.
+    names = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    kept = remove_repeated_passages(docs.toDF(*names.values()), names[text_col], length)
+    text = F.when(F.col("n_removed") > 0, F.try_validate_utf8(F.col("kept").cast("string"))).otherwise(F.col(names[text_col]))
     whole = F.when((F.col("n_removed") > 0) & text.isNull(), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(text)
-    return kept.select(*(whole.alias(c) if c == text_col else F.col(c) for c in docs.columns))
+    return kept.select(*((whole if c == text_col else F.col(n)).alias(c) for c, n in names.items()))
 
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)

@@ -80,7 +80,7 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted(((r["doc_id"], r["component_id"]) for r in near_duplicate_components(docs).collect()), key=str)
     assert got == sorted([(1, 1), (1, 1), (None, None), (4, 1), (5, 5), (6, 6), (6, 6)], key=str)
     assert near_duplicate_components(docs.limit(0)).count() == 0
-    assert sorted(str(r["doc_id"]) for r in keep_one_per_component(docs).collect()) == ["1", "5", "6", "6", "None"]
+    assert sorted(str(r["doc_id"]) for r in keep_one_per_component(docs).collect()) == ["1", "5", "6", "6"]
 
 
 def test_different_texts_under_one_id_are_judged_each_on_its_own(spark):
@@ -94,3 +94,12 @@ def test_different_texts_under_one_id_are_judged_each_on_its_own(spark):
 def test_similarity_must_be_a_share(spark):
     with pytest.raises(ValueError):
         near_duplicate_components(spark.createDataFrame([], "doc_id bigint, text string"), similarity=10)
+
+
+def test_copies_without_an_id_leave_one_text(spark):
+    text = "one two three four five six seven eight"
+    rows = [(None, text, "a", 1), (None, text, "b", 2), (None, "another text of some words here", "c", 3), (4, text + " nine ten", "d", 4), (None, "", "e", 5)]
+    kept = keep_one_per_component(spark.createDataFrame(rows, "doc_id bigint, text string, row string, doc int")).collect()
+    assert sorted(r["text"] for r in kept) == ["", "another text of some words here", *sorted([text, text + " nine ten"])]
+    with_id = keep_one_per_component(spark.createDataFrame([*rows, (9, text, "f", 6)], "doc_id bigint, text string, row string, doc int"))
+    assert [r["doc_id"] for r in with_id.where(f"text = '{text}'").collect()] == [9]

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 
+from larder.llm import nearest
 from larder.llm.nearest import nearest_vectors, search_block
 
 
@@ -58,3 +59,32 @@ def test_block_stops_only_on_proof():
     for q in range(40):
         top = np.lexsort((np.arange(500), -all_scores[q]))[:5]
         assert list(ids[query == q]) == list(top) and list(score[query == q]) == list(all_scores[q][top])
+
+
+def test_large_components_and_vectors_of_several_lengths(spark):
+    rows = [(i, [2e4 * i + 1 / 256, -1e4 * i, 3.0][: 1 + i % 3]) for i in range(120)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert sorted(map(tuple, nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).collect())) == expected(rows, 5)
+    beyond = spark.createDataFrame([(0, [1e300]), (1, [1e300]), (2, [-1e300])], "vec_id bigint, embedding array<double>")
+    assert nearest_vectors(beyond, beyond.where("vec_id = 0")).first()["score"] == 2**63 - 1
+
+
+def test_reading_stops_early_where_it_can_and_costs_little_elsewhere(monkeypatch):
+    read = []
+
+    def counted(vectors):
+        for segment in segments(vectors):
+            read.append(segment[1].size)
+            yield segment
+
+    segments = nearest._impact_segments
+    monkeypatch.setattr(nearest, "_impact_segments", counted)
+    r = np.random.RandomState(6)
+    # Few large components each, so the first postings tell most vectors apart.
+    skewed = np.where(r.rand(2000, 32) < 0.08, r.randint(400, 900, (2000, 32)), r.randint(-3, 4, (2000, 32)))
+    search_block(np.arange(2000), skewed, np.arange(20), skewed[:20], 5)
+    assert len(read) < nearest.SEGMENTS
+    read.clear()
+    even = r.randint(-100, 100, (2000, 32))
+    search_block(np.arange(2000), even, np.arange(20), even[:20], 5)
+    assert len(read) <= 2

@@ -49,3 +49,9 @@ def test_texts_stay_valid_and_columns_stay(spark):
     assert got.columns == docs.columns
     assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == [(1, "xy"), (2, "z"), (2, None)]
     assert without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_given_columns_keep_their_values(spark):
+    rows = [(i, "p" * 150 + f"{i} passage " * 30, 7, b"x", 8) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_bytes int, kept binary, `n_removed.x` int")
+    assert sorted((r["doc_id"], r["n_bytes"], bytes(r["kept"]), r["n_removed.x"]) for r in without_repeated_passages(docs).collect()) == [(0, 7, b"x", 8), (1, 7, b"x", 8)]
