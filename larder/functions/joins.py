@@ -27,16 +27,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
-def hot_key_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def hot_key_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, made_of: DataFrame | None = None) -> DataFrame:
     """``df``, unique on its key, made ready to join a table in which a few keys hold many rows.
 
-    Broadcast if it has at most ``max_rows`` rows. Otherwise it is checkpointed:
+    Broadcast if it has at most ``max_rows`` rows, or if ``made_of`` has: the rows that
+    were gathered into those of ``df``. Otherwise it is checkpointed:
     windows and aggregates then lie before the join, which gets a bare shuffle
     on either side, and adaptive execution can split the hot keys.
     """
-    side = broadcast_if_small(df, max_rows)
-    if side is not df:
-        return side
+    counted = df if made_of is None else made_of
+    if counted.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 

@@ -35,7 +35,7 @@ def priced_lines(lines: DataFrame, checkouts: DataFrame, prices: DataFrame) -> D
     history = prices.groupBy("product_id").agg(F.collect_list(F.struct("valid_from", "price_id", "price_cents")).alias("_prices"))
     placed = sold.join(checkouts.select("order_id", "user_id", "placed_at"), "order_id", "left")
     in_force = F.array_max(F.filter("_prices", lambda p: p["valid_from"] <= F.col("placed_at")))
-    return placed.join(hot_key_side(history), "product_id", "left").select(
+    return placed.join(hot_key_side(history, made_of=prices), "product_id", "left").select(
         "order_id", "product_id", "add_to_cart_order", "reordered", "user_id", "placed_at", in_force["price_cents"].alias("price_cents")
     )
 

@@ -223,7 +223,7 @@ def test_huge_latest_gap_keeps_the_earlier_mean(spark):
     assert [r["earlier_avg_gap"] for r in reports.lapsing_customers(orders).collect()] == [7.0]
 
 
-def test_order_categories(spark):
+def test_order_category_names(spark):
     from larder.operators.gold import dim_order_category
 
     assert [tuple(r) for r in dim_order_category(spark).orderBy("order_category_id").collect()] == [

@@ -62,3 +62,19 @@ def test_scans_read_only_needed_columns(spark, folder):
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and all("delivered_at" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(order_id)]" in text
+
+
+def test_a_side_is_broadcast_by_what_its_rows_hold(spark):
+    from pyspark.sql import functions as F
+
+    from larder.functions.joins import hot_key_side
+
+    entries = spark.range(100).selectExpr("id % 2 k", "id v")
+    gathered = entries.groupBy("k").agg(F.collect_list("v").alias("all"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(entries.join(hot_key_side(gathered, 10), "k"))
+        assert "BroadcastHashJoin" not in plan_of(entries.join(hot_key_side(gathered, 10, made_of=entries), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
