@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import ratio
-from larder.functions.joins import hot_key_side
+from larder.functions.joins import hot_key_side, top_k_per_group
+from larder.operators.gold import HIGH_FREQUENCY_ORDERS, MEDIUM_FREQUENCY_ORDERS, segment
 from larder.session import checkpoint_dir
 
 ACTIVE_DAYS = 28
@@ -222,3 +223,24 @@ def promotion_bundles(pairs: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, chosen or [left]).select(
         F.col("a").alias("product_id_A"), F.col("b").alias("product_id_B"), (-F.col("m")).alias("items_bought_together")
     )
+
+
+def segment_history(checkouts: DataFrame) -> DataFrame:
+    """For each customer the periods in which their frequency segment stayed the same, and the orders placed in each.
+
+    A segment begins with the order that reaches its number of orders, so a
+    customer's first few orders tell all periods and the rest are only counted.
+    Orders of one moment count together; a segment that they skip has no period.
+    """
+    levels = (1, MEDIUM_FREQUENCY_ORDERS, HIGH_FREQUENCY_ORDERS)
+    first = top_k_per_group(checkouts.select("user_id", "placed_at"), ["user_id"], [F.asc("placed_at")], levels[-1])
+    times = first.groupBy("user_id").agg(F.array_sort(F.collect_list("placed_at")).alias("times"))
+    start = lambda n: F.get("times", F.lit(n - 1))
+    starts = F.array(*(F.struct(F.lit(n).alias("reached"), start(n).alias("valid_from"), F.size(F.filter("times", lambda t: t < start(n))).alias("before")) for n in levels))
+    periods = times.join(checkouts.groupBy("user_id").agg(F.count("*").alias("total")), "user_id").select("user_id", "total", F.explode(starts).alias("p"))
+    periods = periods.select("user_id", "total", "p.*").where("valid_from is not null")
+    later = Window.partitionBy("user_id").orderBy("reached")
+    told = periods.withColumn("valid_to", F.lead("valid_from").over(later)).withColumn("upto", F.coalesce(F.lead("before").over(later), F.col("total")))
+    return told.where("valid_to is null or valid_to > valid_from").select(
+        "user_id", segment("reached").alias("user_segment"), "valid_from", "valid_to", (F.col("upto") - F.col("before")).cast("bigint").alias("orders")
+    )

@@ -368,3 +368,9 @@ def reorder_flag_check(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_bundles(spark: SparkSession, folder: str, more_than: int = basket.PAIR_MIN_ORDERS) -> DataFrame:
     """Disjoint two-product bundles, chosen from the most frequent pairs down."""
     return sales.promotion_bundles(basket.pair_counts(basket.baskets(Warehouse(spark, folder).lines), more_than))
+
+
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders on which headers, checkouts and order lines disagree."""
+    raw = load(spark, folder)
+    return quality.order_reconciliation(raw.order_headers, raw.checkouts, raw.lines())

@@ -644,7 +644,38 @@ GROUP BY product_id
 """
 
 # Reference SQL by query name.
+CUSTOMER_SEGMENT_HISTORY = """
+WITH reached AS (
+    SELECT user_id, placed_at, count(*) OVER (PARTITION BY user_id ORDER BY placed_at) AS n FROM checkouts
+), named AS (
+    SELECT *, CASE WHEN n >= 10 THEN 'High Frequency' WHEN n >= 5 THEN 'Medium Frequency' ELSE 'Low Frequency' END AS user_segment FROM reached
+), periods AS (
+    SELECT user_id, user_segment, min(placed_at) AS valid_from, count(*) AS orders FROM named GROUP BY 1, 2
+)
+SELECT user_id, user_segment, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to, orders FROM periods
+"""
+
+ORDER_RECONCILIATION = with_ctes(LINES_CTE) + f"""
+, h AS (
+    SELECT order_id, user_id, order_hour_of_day AS hour, {CATEGORY_EXPR.format(c=clean_expr('eval_set', 50))} = 3 AS test FROM order_headers
+), ids AS (
+    SELECT order_id FROM h UNION SELECT order_id FROM checkouts UNION SELECT order_id FROM lines
+), flags AS (
+    SELECT i.order_id, i.order_id NOT IN (SELECT order_id FROM h WHERE order_id IS NOT NULL) AS no_header,
+           i.order_id NOT IN (SELECT order_id FROM checkouts) AS no_checkout,
+           i.order_id IN (SELECT order_id FROM lines WHERE order_id IS NOT NULL) AS lined,
+           i.order_id IN (SELECT order_id FROM h WHERE test AND order_id IS NOT NULL) AS test,
+           i.order_id IN (SELECT h.order_id FROM h JOIN checkouts c ON h.order_id = c.order_id WHERE h.user_id <> c.user_id) AS user_differs,
+           i.order_id IN (SELECT h.order_id FROM h JOIN checkouts c ON h.order_id = c.order_id WHERE h.hour <> hour(c.placed_at)) AS hour_differs
+    FROM ids i WHERE i.order_id IS NOT NULL
+)
+SELECT order_id, no_header, no_checkout, NOT lined AND NOT test AS no_lines, lined AND test AS lines_on_test, user_differs, hour_differs
+FROM flags WHERE no_header OR no_checkout OR (lined = test) OR user_differs OR hour_differs
+"""
+
 BY_QUERY: dict[str, str] = {
+    "customer_segment_history": CUSTOMER_SEGMENT_HISTORY,
+    "order_reconciliation": ORDER_RECONCILIATION,
     "dim_products": DIM_PRODUCTS,
     "dim_products_v1": DIM_PRODUCTS_V1,
     "dim_time_slot": DIM_TIME_SLOT,

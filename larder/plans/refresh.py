@@ -237,6 +237,13 @@ def revenue_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("fact_revenue")
 
 
+def customer_segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the history of each customer's frequency segment; returns the published table."""
+    store = _store(spark, "gold")
+    store.refresh({"customer_segment_history": sales.segment_history(load(spark, folder).checkouts)})
+    return store.read("customer_segment_history")
+
+
 def stored_companions(store: TableStore, products: DataFrame, name: str, k: int = 10) -> DataFrame:
     """The k most frequent companions of the product called ``name``, from the published pair table alone.
 
