@@ -24,6 +24,12 @@ ACTIVE_DAYS = 28
 RANK_PARTS = 100
 
 
+def placed_lines(lines: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Each distinct order line with its customer and the time at which its order was placed, NULL without a checkout."""
+    sold = lines.select("order_id", "product_id", "add_to_cart_order", "reordered").where("order_id is not null").distinct()
+    return sold.join(checkouts.select("order_id", "user_id", "placed_at"), "order_id", "left")
+
+
 def priced_lines(lines: DataFrame, checkouts: DataFrame, prices: DataFrame) -> DataFrame:
     """Each distinct order line with the price in force when its order was placed.
 
@@ -32,11 +38,9 @@ def priced_lines(lines: DataFrame, checkouts: DataFrame, prices: DataFrame) -> D
     the highest price_id holds. A product's few price entries travel as one
     array, so a line meets one row and no range join is needed.
     """
-    sold = lines.select("order_id", "product_id", "add_to_cart_order", "reordered").where("order_id is not null").distinct()
     history = prices.groupBy("product_id").agg(F.collect_list(F.struct("valid_from", "price_id", "price_cents")).alias("_prices"))
-    placed = sold.join(checkouts.select("order_id", "user_id", "placed_at"), "order_id", "left")
     in_force = F.array_max(F.filter("_prices", lambda p: p["valid_from"] <= F.col("placed_at")))
-    return placed.join(hot_key_side(history, made_of=prices), "product_id", "left").select(
+    return placed_lines(lines, checkouts).join(hot_key_side(history, made_of=prices), "product_id", "left").select(
         "order_id", "product_id", "add_to_cart_order", "reordered", "user_id", "placed_at", in_force["price_cents"].alias("price_cents")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.joins import hot_key_side
-from larder.operators import approx, basket, graph, ml, quality, reports, sales
+from larder.operators import approx, basket, graph, ml, quality, reports, sales, stock
 from larder.plans.model import Warehouse, anchor_id_by_name, lines_with_source
 from larder.sources.tables import TABLES, load
 
@@ -374,3 +374,24 @@ def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders on which headers, checkouts and order lines disagree."""
     raw = load(spark, folder)
     return quality.order_reconciliation(raw.order_headers, raw.checkouts, raw.lines())
+
+
+# stock and shelves ------------------------------------------------------------
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return stock.price_change_effect(wh.lines, wh.raw.checkouts, wh.raw.product_prices)
+
+
+def product_substitutes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return stock.product_substitutes(wh.lines, wh.raw.order_headers, wh.products, k)
+
+
+def shelf_layout(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return stock.shelf_layout(wh.lines, hot_key_side(wh.dim_products))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return stock.demand_forecast(wh.lines, wh.raw.checkouts)

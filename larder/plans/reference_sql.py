@@ -643,7 +643,6 @@ FROM (SELECT product_id, coalesce(reordered = 1, false) AS flag,
 GROUP BY product_id
 """
 
-# Reference SQL by query name.
 CUSTOMER_SEGMENT_HISTORY = """
 WITH reached AS (
     SELECT user_id, placed_at, count(*) OVER (PARTITION BY user_id ORDER BY placed_at) AS n FROM checkouts
@@ -673,7 +672,57 @@ SELECT order_id, no_header, no_checkout, NOT lined AND NOT test AS no_lines, lin
 FROM flags WHERE no_header OR no_checkout OR (lined = test) OR user_differs OR hour_differs
 """
 
+PRICE_CHANGE_EFFECT = with_ctes(LINES_CTE, PRICED_CTE) + """, span AS (
+    SELECT CAST(CAST(min(placed_at) AS DATE) AS TIMESTAMP) AS first, CAST(CAST(max(placed_at) AS DATE) + 1 AS TIMESTAMP) AS until FROM checkouts
+), moments AS (
+    SELECT DISTINCT product_id, greatest(valid_from, first) AS start FROM product_prices, span WHERE valid_from < until
+), held AS (
+    SELECT *, (SELECT arg_max(p.price_cents, (p.valid_from, p.price_id)) FROM product_prices p
+               WHERE p.product_id = m.product_id AND p.valid_from <= m.start) AS cents FROM moments m
+), changed AS (
+    SELECT * FROM (SELECT *, lag(cents) OVER (PARTITION BY product_id ORDER BY start) AS old FROM held) WHERE old IS NULL OR old <> cents
+), periods AS (
+    SELECT *, lead(start, 1, (SELECT until FROM span)) OVER (PARTITION BY product_id ORDER BY start) AS stop FROM changed
+), daily AS (
+    SELECT *, (SELECT count(*) FROM priced s WHERE s.product_id = p.product_id AND s.placed_at >= p.start AND s.placed_at < p.stop)
+              / (epoch_us(stop) - epoch_us(start)) * 86400000000 AS units FROM periods p
+)
+SELECT product_id, start AS changed_at, old AS old_price_cents, cents AS new_price_cents, old_units AS old_units_per_day, units AS new_units_per_day
+FROM (SELECT *, lag(units) OVER (PARTITION BY product_id ORDER BY start) AS old_units FROM daily) WHERE old IS NOT NULL
+"""
+
+PRODUCT_SUBSTITUTES = with_ctes(LINES_CTE) + """, b AS (
+    SELECT DISTINCT o.user_id, l.order_id, p.aisle_id, l.product_id
+    FROM lines l JOIN order_headers o ON l.order_id = o.order_id JOIN products p ON l.product_id = p.product_id WHERE p.aisle_id IS NOT NULL
+), pairs AS (
+    SELECT x.user_id, x.product_id, y.product_id AS substitute_id, bool_or(x.order_id = y.order_id) AS once
+    FROM b x JOIN b y ON x.user_id = y.user_id AND x.aisle_id = y.aisle_id AND x.product_id <> y.product_id GROUP BY 1, 2, 3
+), counted AS (
+    SELECT product_id, substitute_id, count(*) FILTER (NOT once) AS switchers, count(*) FILTER (once) AS together FROM pairs GROUP BY 1, 2
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY switchers DESC, substitute_id) AS INTEGER) AS rank, substitute_id, switchers, together
+FROM counted WHERE switchers > 10 QUALIFY rank <= 5
+"""
+
+SHELF_LAYOUT = with_ctes(LINES_CTE, DIM_PRODUCTS_CTE).replace("WITH ", "WITH RECURSIVE ", 1) + """, oa AS (
+    SELECT DISTINCT l.order_id, dp.aisle FROM lines l JOIN dp ON l.product_id = dp.product_id WHERE l.order_id IS NOT NULL AND dp.aisle <> 'Unknown'
+), n AS (SELECT aisle, count(*) AS orders FROM oa GROUP BY aisle), pair AS (
+    SELECT a.aisle AS a, b.aisle AS b, count(*) AS orders FROM oa a JOIN oa b ON a.order_id = b.order_id GROUP BY 1, 2
+), walk AS (
+    (SELECT 1 AS position, aisle, orders, CAST(NULL AS DOUBLE) AS share, [aisle] AS placed FROM n ORDER BY orders DESC, aisle LIMIT 1)
+    UNION ALL
+    (SELECT w.position + 1, n.aisle, n.orders, coalesce(p.orders, 0) / n.orders AS next_share, list_append(w.placed, n.aisle)
+     FROM walk w JOIN n ON NOT list_contains(w.placed, n.aisle) LEFT JOIN pair p ON p.a = w.aisle AND p.b = n.aisle
+     ORDER BY next_share DESC, n.aisle LIMIT 1)
+)
+SELECT position, aisle, orders, share AS share_with_previous FROM walk
+"""
+
+# Reference SQL by query name.
 BY_QUERY: dict[str, str] = {
+    "price_change_effect": PRICE_CHANGE_EFFECT,
+    "product_substitutes": PRODUCT_SUBSTITUTES,
+    "shelf_layout": SHELF_LAYOUT,
     "customer_segment_history": CUSTOMER_SEGMENT_HISTORY,
     "order_reconciliation": ORDER_RECONCILIATION,
     "dim_products": DIM_PRODUCTS,
