@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from larder.llm.nearest import nearest_vectors
 from larder.llm.packing import pack_documents, token_estimate
 from larder.llm.quality_rules import judge_quality
 from larder.llm.repeated_passages import remove_repeated_passages
-from larder.llm.shards import shard_rows
+from larder.llm.shards import write_shards
 from larder.llm.source_audit import audit_sources
+from larder.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,9 +55,14 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document; shards hold at most 64 MiB of text."""
-    docs = _table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("n_bytes"))
-    return shard_rows(docs, 64 << 20, F.col("n_bytes")).drop("n_bytes")
+    """The shard that each document was written to, read from the written shards; they hold at most 64 MiB of text."""
+    path = work_dir(spark, f"shards/{uuid4()}")
+    write_shards(_table(spark, folder, "documents"), path, 64 << 20, F.octet_length("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    written = spark.read.schema("doc_id bigint, text string, shard string").parquet(path)
+    rows = written.select("doc_id", F.substring("shard", 2, 64).alias("shard"), size.alias("row_bytes"))
+    shards = rows.groupBy("shard").agg(F.sum("row_bytes").alias("shard_bytes"))
+    return rows.join(shards, "shard").select("doc_id", "shard", F.length("shard").alias("shard_bits"), "row_bytes", "shard_bytes")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +80,7 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The training sequence that each piece of each document goes into."""
+    """The training sequences: pieces of documents with their texts, by sequence and place."""
     return pack_documents(_table(spark, folder, "documents"), token_estimate(F.col("text")))
 
 

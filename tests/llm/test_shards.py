@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm.queries import document_shards
 from larder.llm.shards import shard_rows, write_shards
 
 
@@ -31,7 +32,16 @@ def test_limits_and_splits(spark, limit):
 
 
 def test_written_shards_hold_all_rows(spark, tmp_path):
-    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("z"), 100).alias("text"))
+    docs = spark.range(500).select(F.when(F.col("id") >= 100, F.col("id")).alias("doc_id"), F.concat(F.repeat(F.lit("z"), 100), F.lpad("id", 4, "0")).alias("text"), F.lit(7).alias("_prefix"))
     write_shards(docs, str(tmp_path / "out"), 9000, F.octet_length("text"))
     back = spark.read.parquet(str(tmp_path / "out"))
-    assert back.count() == 500 and back.select("shard").distinct().count() > 5
+    assert sorted(map(tuple, back.select(*docs.columns).collect()), key=str) == sorted(map(tuple, docs.collect()), key=str)
+    held = back.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("doc_id").alias("ids")).collect()
+    assert len(held) > 5 and all(s["bytes"] <= 9000 or s["ids"] == 0 for s in held)
+
+
+def test_documents_are_read_from_their_shards(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)))
+    got = document_shards(spark, folder).select("doc_id", "row_bytes").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, docs.collect()))
