@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html import unescape
 from math import inf
@@ -49,6 +49,8 @@ BLOCKS = {
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements above or at the heart of an article; pages may share a heading by chance.
 NEVER_NOISE = {"html", "body", "article", "main", "h1", "h2", "h3"}
+# Elements nested deeper stand beside each other, so that the work on broken markup grows with its length only.
+MAX_DEPTH = 100
 # A new one of these ends an open one that has not been closed.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 
@@ -126,6 +128,9 @@ def _marked_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[float, ..
                     cut = inf
                 elif names and NOT_ARTICLE_NAMES.search(names):
                     cut = at
+            if len(stack) >= MAX_DEPTH:
+                cut = cut or stack[-1][2]
+                stack.pop()
             stack.append((tag, f"{tag}.{re.sub(r'[0-9]+', '0', given.get('class', ''))}", cut, at))
     yield from flush()
 
@@ -151,8 +156,19 @@ def main_blocks(html: str, noise: dict[str, set[int]] | None = None) -> list[str
     return [text for _, text, articles in kept if articles or not most]
 
 
-def _digest(parts: list[str]) -> int:
-    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+def _digest(parts: Iterable[str]) -> int:
+    hashed = blake2b(digest_size=8)
+    for part in parts:
+        _add(hashed, part)
+    return _number(hashed)
+
+
+def _add(hashed: blake2b, part: str) -> None:
+    hashed.update(part.encode("utf-8", "replace") + b"\n")
+
+
+def _number(hashed: blake2b) -> int:
+    return int.from_bytes(hashed.digest(), "little", signed=True)
 
 
 def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,16 +176,18 @@ def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            held: dict[str, tuple[list, list]] = {}
+            held: dict[str, tuple[blake2b, blake2b]] = {}
             found = list(blocks_of(html or ""))
             page = _digest([text for _, own, text, _ in found if own])
             for path, own, text, _ in found:
                 for i in range(1, len(path) + 1) if own else ():
                     if path[i - 1].split(".")[0] not in NEVER_NOISE:
-                        branch = held.setdefault(">".join(path[:i]), ([], []))
-                        branch[0].append(text)
-                        branch[1].append(">".join(path[i:]))
-            rows += [(host, path, kind, _digest(branch[kind]), page) for path, branch in held.items() for kind in (0, 1)]
+                        above = ">".join(path[:i])
+                        if above not in held:
+                            held[above] = blake2b(digest_size=8), blake2b(digest_size=8)
+                        _add(held[above][0], text)
+                        _add(held[above][1], ">".join(path[i:]))
+            rows += [(host, path, kind, _number(branch[kind]), page) for path, branch in held.items() for kind in (0, 1)]
         columns = list(zip(*rows)) or [()] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()))], ["host", "path", "kind", "value", "page"])
 

@@ -51,5 +51,12 @@ def test_names_cut_no_article():
     assert main_blocks(f"<body><div class='content has-sidebar'>{text}</div><div class='sidebar'><article>Other</article></div></body>") == [text]
 
 
+def test_unclosed_elements_take_time_by_their_number(spark):
+    # Made-up broken markup.
+    page = "".join(f"<div>Part {i}" for i in range(20_000))
+    got = extract_main_text(spark.createDataFrame([(1, "https://a.example.com/", page)], "page_id bigint, url string, html string")).first()["text"]
+    assert got == "\n".join(f"Part {i}" for i in range(20_000))
+
+
 def test_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
