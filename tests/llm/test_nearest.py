@@ -88,3 +88,26 @@ def test_reading_stops_early_where_it_can_and_costs_little_elsewhere(monkeypatch
     even = r.randint(-100, 100, (2000, 32))
     search_block(np.arange(2000), even, np.arange(20), even[:20], 5)
     assert len(read) <= 2
+
+
+def test_cells_and_blocks_of_any_size(spark, monkeypatch):
+    r = np.random.RandomState(7)
+    rows = [(i, [float(x) for x in r.randint(-3, 4, 8) / 256]) for i in range(1500)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    for name, size in (("INDEX_ROWS", 64), ("QUERY_ROWS", 4), ("CELL_NUMBERS", 96)):
+        monkeypatch.setattr(nearest, name, size)
+    got = nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+    assert sorted(map(tuple, got.collect())) == expected(rows, 5)
+
+
+def test_a_cell_returns_only_its_best():
+    r = np.random.RandomState(8)
+    vectors = r.randint(-100, 100, (3000, 16))
+    ids = np.arange(3000)
+    blocks = [(ids[i::10], vectors[i::10]) for i in range(10)]
+    query, found, score = nearest.search_cell(blocks, ids[:30], vectors[:30], 5)
+    assert len(query) == 30 * 5
+    for q in range(30):
+        products = np.where(ids == q, -(2**40), vectors @ vectors[q])
+        top = np.lexsort((ids, -products))[:5]
+        assert list(found[query == q]) == list(top) and list(score[query == q]) == list(products[top])
