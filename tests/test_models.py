@@ -76,3 +76,8 @@ def test_recommendation_hit_rate_counts_every_scored_customer(spark, folder):
     assert 0 <= row["customers_with_hit"] <= row["customers_scored"]
     assert row["hit_rate"] == pytest.approx(row["customers_with_hit"] / row["customers_scored"])
     assert 0 <= row["mean_hits"] <= 10
+
+
+def test_scoring_does_not_gather_the_candidates_again(spark, folder):
+    plan = analysis.reorder_prediction(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "reorder_candidates" in plan
