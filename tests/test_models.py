@@ -81,3 +81,8 @@ def test_recommendation_hit_rate_counts_every_scored_customer(spark, folder):
 def test_scoring_does_not_gather_the_candidates_again(spark, folder):
     plan = analysis.reorder_prediction(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "reorder_candidates" in plan
+
+
+def test_only_counts_by_threshold_are_shuffled_for_the_metrics(spark, folder):
+    plan = analysis.reorder_prediction_metrics(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(threshold" in plan
