@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from larder.operators import ml
 from larder.plans import analysis
@@ -86,3 +87,22 @@ def test_scoring_does_not_gather_the_candidates_again(spark, folder):
 def test_only_counts_by_threshold_are_shuffled_for_the_metrics(spark, folder):
     plan = analysis.reorder_prediction_metrics(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(threshold" in plan
+
+
+def test_every_unbought_product_is_scored_and_only_the_best_returned(spark, monkeypatch):
+    monkeypatch.setattr(ml, "SCORED_CUSTOMERS", 10)
+    monkeypatch.setattr(ml, "SCORED_PRODUCTS", 15)
+    r = np.random.RandomState(2)
+    rows = [(u, p, float(r.randint(1, 5))) for u in range(40) for p in range(30) if r.rand() < 0.3 or u == 7]
+    bought = spark.createDataFrame(rows, "user_id int, product_id int, purchases float")
+    model = ALS(userCol="user_id", itemCol="product_id", ratingCol="purchases", implicitPrefs=True, rank=4, maxIter=2, seed=1).fit(bought)
+    taste = {name: {i: np.array(f) for i, f in rows.collect()} for name, rows in (("user", model.userFactors), ("item", model.itemFactors))}
+    got = ml.best_unbought(model, bought, 3).toPandas()
+    bins = 30 // 15 + 1
+    had = {(u, p) for u, p, _ in rows}
+    for u in range(40):
+        mine = got[got["user_id"] == u]
+        assert len(mine) <= 3 * bins
+        scores = sorted((float(taste["user"][u] @ f) for p, f in taste["item"].items() if (u, p) not in had), reverse=True)
+        assert sorted(mine["score"], reverse=True)[:3] == pytest.approx(scores[:3], abs=1e-5)
+        assert not {(u, p) for p in mine["product_id"]} & had
