@@ -106,3 +106,8 @@ def test_every_unbought_product_is_scored_and_only_the_best_returned(spark, monk
         scores = sorted((float(taste["user"][u] @ f) for p, f in taste["item"].items() if (u, p) not in had), reverse=True)
         assert sorted(mine["score"], reverse=True)[:3] == pytest.approx(scores[:3], abs=1e-5)
         assert not {(u, p) for p in mine["product_id"]} & had
+
+
+def test_the_hit_rate_does_not_recommend_twice(spark, folder):
+    plan = analysis.product_recommendation_hit_rate(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroups" not in plan and "MapPartitions" not in plan
