@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.operators import approx, basket, graph
 from larder.plans import analysis
 from larder.plans.model import Warehouse
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +122,19 @@ def test_product_triples_match_brute_force(spark, small, baskets_py):
     assert got == expected
 
 
+def test_product_triples_shuffle_lists_not_pairs(spark):
+    rng = random.Random(4)
+    # Product 0 is in every basket; one basket is large enough to be cut into pieces.
+    held = {o: {0, *(int(40 * rng.random() ** 3) for _ in range(8))} for o in range(300)} | {300: set(range(1100))}
+    lines = spark.createDataFrame([(o, p) for o, items in held.items() for p in items], "order_id bigint, product_id bigint")
+    found = basket.product_triples(lines, 3)
+    want = Counter(t for o, items in held.items() for t in itertools.combinations(sorted(p for p in items if p < 40), 3))
+    assert {tuple(r)[:3]: r[3] for r in found.collect()} == {t: n for t, n in want.items() if n > 3}
+    dealt = set(re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_of(found)))
+    by = {tuple(re.sub(r"#\w+", "", k).split(", ")) for k in dealt}
+    assert by <= {("order_id",), ("product_id",), ("first",), ("order_id", "_lo")}
+
+
 def test_long_chain_is_one_component(spark):
     ids = list(range(300))
     random.Random(1).shuffle(ids)
