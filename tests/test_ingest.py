@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.sources import csv_ingest
 from larder.sources.store import TableStore
+from tests.test_plans import plan_of
 
 
 def write(path, text: str, mtime: float = 1_767_578_400.0):
@@ -77,6 +78,18 @@ def test_quote_marks_inside_bare_fields_hide_no_extra_field(spark, tmp_path):
     assert sorted(bronze_rows(spark, wh, "products"), key=str) == [('"7" a, b', None, '8"'), ('5" x', '6" y', "c")]
 
 
+def test_paths_are_decoded_for_files_not_for_rows(spark, tmp_path):
+    inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
+    write(f"{inbound}/a b+c%20d/t.csv", "x,y\n1,2\n \n")
+    write(f"{inbound}/\u00e9/t.csv", "x,y\n3,4\n", mtime=1_767_664_800.0)
+    paths = [f"file:{inbound}/\u00e9/t.csv"]
+    assert "%2B" not in plan_of(csv_ingest.read_raw_csv(spark, paths, ["x", "y"]))
+    log = csv_ingest.ingest_new_files(spark, inbound, wh, whole_file_bytes=1)
+    assert sorted((r["status"], r["rows_loaded"]) for r in log.collect()) == [("loaded", 1), ("loaded", 2)]
+    names = csv_ingest.read_bronze(spark, wh, "t").select("_source_file_name").distinct()
+    assert names.count() == 2
+
+
 def test_large_files_are_read_in_pieces_unless_records_span_lines(spark, tmp_path):
     inbound, wh = str(tmp_path / "in"), str(tmp_path / "wh")
     lines = [f'{i},"a, b",5" {i}\n' for i in range(20_000)]
