@@ -112,6 +112,18 @@ def test_frequent_itemsets_match_brute_force(spark, small, baskets_py):
     assert all(len(k) <= 3 for k in got) or max(len(k) for k in got) > 3
 
 
+def test_frequent_itemsets_of_many_equal_baskets(spark):
+    """Sets of any size come with their counts, and the result is read from them, not from the baskets again."""
+    held = [[1, 2, 3, 4]] * 6 + [[2, 4, 9]] * 3 + [[7]]
+    lines = spark.createDataFrame([(o, p) for o, items in enumerate(held) for p in items * 2] + [(None, 1), (3, None)], "order_id bigint, product_id bigint")
+    found = basket.frequent_itemsets(lines, 0.5)
+    assert "Exchange" not in plan_of(found)
+    got = {tuple(r["items"]): (r["size"], r["baskets"], r["support"]) for r in found.collect()}
+    subsets = [c for size in range(1, 5) for c in itertools.combinations([1, 2, 3, 4], size)]
+    assert got == {c: (len(c), n, n / 10) for c in subsets for n in [9 if set(c) <= {2, 4} else 6]}
+    assert basket.frequent_itemsets(lines.limit(0), 0.5).count() == 0
+
+
 def test_product_triples_match_brute_force(spark, small, baskets_py):
     exact = Counter()
     for items in baskets_py.values():
