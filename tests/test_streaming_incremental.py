@@ -63,6 +63,18 @@ def test_line_enrichment_joins_within_fourteen_days(spark, tmp_path):
     assert got == [(1, 10, 7), (1, 11, 7), (3, 12, 9)]
 
 
+def test_lines_of_an_order_are_one_row_of_join_state(spark):
+    """The state grows with orders, not lines; NULL values and repeated lines and headers come through."""
+    rows = [line(1, 10, 0), line(1, 10, 0), line(1, None, 0), line(2, 11, 0, 1), line(1, 12, 3), line(None, 13, 0)]
+    lines = spark.createDataFrame(rows, streams.LINE_SCHEMA).coalesce(1)
+    assert streams.lines_by_order(lines.where("order_id is not null")).count() == 3
+    heads = spark.createDataFrame([header(1, 7, 0), header(1, 7, 1), header(2, 8, 16)], streams.HEADER_SCHEMA)
+    joined = streams.enriched_lines_stream(lines, heads)
+    assert joined.columns == ["order_id", "user_id", "time_slot_id", "product_id", "add_to_cart_order", "reordered"]
+    got = Counter((r["order_id"], r["user_id"], r["product_id"]) for r in joined.collect())
+    assert got == {(1, 7, 10): 4, (1, 7, None): 2, (1, 7, 12): 2}
+
+
 def test_daily_department_units(spark, tmp_path):
     landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
     store = TableStore(spark, str(tmp_path / "out"))
