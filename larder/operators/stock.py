@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.joins import hot_key_side, top_k_per_group
-from larder.operators.basket import PAIR_MIN_ORDERS, category_pair_affinity, mirror, unordered_pairs
+from larder.operators.basket import PAIR_MIN_ORDERS, category_pair_affinity, mirror
 from larder.operators.sales import placed_lines
 from larder.session import checkpoint_dir
 
@@ -60,20 +60,24 @@ def product_substitutes(lines: DataFrame, headers: DataFrame, products: DataFram
     """Each product's k most frequent substitutes: products of its aisle that customers bought too, but never in one order.
 
     Customers who bought both, less those who had both in one order, are those
-    who switch. Pairs are built inside one customer's products of one aisle, so
-    their number is bounded by the aisle and not by the customer's orders.
+    who switch. A customer's orders of one aisle are brought together before pairs
+    are built, each pair once, so pairs are counted where they are made and their
+    number is bounded by the aisle and not by the customer's orders.
     """
     aisles = products.where("aisle_id is not null").select("product_id", "aisle_id").distinct()
     held = lines.select("order_id", "product_id").join(headers.select("order_id", "user_id").distinct(), "order_id").join(hot_key_side(aisles), "product_id")
-    orders = held.groupBy("user_id", "aisle_id", "order_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
-    users = orders.select("user_id", "aisle_id", F.explode("items").alias("item")).groupBy("user_id", "aisle_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
-    pair = ["product_id_A", "product_id_B"]
-    # A customer's products of an aisle are paired like those of one order.
-    both = unordered_pairs(users.withColumnRenamed("user_id", "order_id")).select(*pair, F.lit(1).alias("both"), F.lit(0).alias("together"))
-    once = unordered_pairs(orders.where(F.size("items") > 1), keep=("user_id",)).select("user_id", *pair).distinct()
-    counts = both.unionByName(once.select(*pair, F.lit(0).alias("both"), F.lit(1).alias("together"))).groupBy(*pair).agg(
-        (F.sum("both") - F.sum("together")).alias("switchers"), F.sum("together").alias("together")
+    orders = held.groupBy("user_id", "aisle_id", "order_id").agg(F.array_sort(F.collect_set("product_id")).alias("order"))
+    users = orders.groupBy("user_id", "aisle_id").agg(
+        F.collect_set(F.when(F.size("order") > 1, F.col("order"))).alias("orders"), F.array_distinct(F.flatten(F.collect_set("order"))).alias("items")
     )
+    first = users.where(F.size("items") > 1).select("orders", "items", F.explode("items").alias("product_id_A"))
+    # What the customer had in one order with the first product, each once.
+    beside = F.array_distinct(F.flatten(F.filter("orders", lambda order: F.array_contains(order, F.col("product_id_A")))))
+    after = F.filter("items", lambda item: item > F.col("product_id_A"))
+    apart = first.select("product_id_A", F.array_except(after, beside).alias("apart"), F.array_intersect(after, beside).alias("beside"))
+    listed = lambda side, together: F.transform(side, lambda item: F.struct(item.alias("product_id_B"), F.lit(together).alias("together")))
+    pairs = apart.select("product_id_A", F.inline(F.concat(listed("apart", 0), listed("beside", 1))))
+    counts = pairs.groupBy("product_id_A", "product_id_B").agg(F.sum(1 - F.col("together")).alias("switchers"), F.sum("together").alias("together"))
     ranked = top_k_per_group(mirror(counts.where(F.col("switchers") > more_than)), ["product_id_A"], [F.desc("switchers"), F.asc("product_id_B")], k)
     return ranked.select(F.col("product_id_A").alias("product_id"), F.col("rank").cast("int").alias("rank"), F.col("product_id_B").alias("substitute_id"), "switchers", "together")
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from larder.operators import stock
 from larder.plans.model import Warehouse
+from tests.test_plans import plan_of
 from tests.test_sales import CHECKOUTS, LINES, PRICES, at
 
 
@@ -58,3 +60,16 @@ def test_no_rows(spark):
         stock.demand_forecast(lines, checkouts),
     ):
         assert empty.count() == 0
+
+
+def test_substitutes_shuffle_counts_not_each_customers_pairs(spark):
+    # Customers 1 to 3 bought 1, 2 and 3 apart; customer 3 also had 1 and 2 in two orders. Product 9 is of another aisle.
+    held = {10: [1, 9], 11: [2], 12: [3], 20: [1], 21: [2, 2], 22: [3], 30: [1, 2], 31: [2, 1], 32: [3]}
+    lines = spark.createDataFrame([(o, p) for o, items in held.items() for p in items], "order_id bigint, product_id bigint")
+    headers = spark.createDataFrame([(o, o // 10) for o in held] * 2, "order_id bigint, user_id bigint")
+    products = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (9, 6)], "product_id bigint, aisle_id bigint")
+    found = stock.product_substitutes(lines, headers, products, more_than=1)
+    got = sorted(tuple(r) for r in found.collect())
+    assert got == [(1, 1, 3, 3, 0), (1, 2, 2, 2, 1), (2, 1, 3, 3, 0), (2, 2, 1, 2, 1), (3, 1, 1, 3, 0), (3, 2, 2, 3, 0)]
+    dealt = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_of(found))
+    assert not [keys for keys in dealt if "user_id" in keys and "product_id" in keys]
