@@ -7,10 +7,12 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from larder.operators import ml
 from larder.plans import analysis
 from larder.plans.model import Warehouse
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +113,13 @@ def test_every_unbought_product_is_scored_and_only_the_best_returned(spark, monk
 def test_the_hit_rate_does_not_recommend_twice(spark, folder):
     plan = analysis.product_recommendation_hit_rate(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "CoGroups" not in plan and "MapPartitions" not in plan
+
+
+def test_clusters_read_the_customers_once(spark):
+    orders = spark.range(60).selectExpr("id % 20 as user_id", "cast(id % 7 as double) as gap")
+    customers = orders.groupBy("user_id").agg(F.count("*").alias("total_lifetime_orders"), F.avg("gap").alias("avg_days_between_orders")).selectExpr(
+        "*", "'regular' as user_segment", "user_id + 3 as units", "0.5 as reorder_rate", "2 as distinct_products"
+    )
+    found = ml.behaviour_clusters(customers, 2)
+    assert "Exchange" not in plan_of(found)
+    assert found.count() == 20
