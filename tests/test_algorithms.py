@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import approx, basket, graph
+from larder.operators import approx, basket, graph, pair_counting
 from larder.plans import analysis
 from larder.plans.model import Warehouse
 from tests.test_plans import plan_of
@@ -195,3 +195,29 @@ def test_communities_are_components_of_strong_links(spark, small):
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
     assert got == {n: find(n) for n in got}
+
+
+def test_pairs_are_summed_before_they_are_shuffled(spark, monkeypatch):
+    items = [[7, 5, 1 << 40, -3], [5, 7], [5], []] * 500
+    df = spark.createDataFrame([(i, min(2, len(i))) for i in items], "items array<bigint>, leading int").coalesce(1)
+    undirected, directed = Counter(), Counter()
+    for i in items:
+        undirected.update(tuple(sorted((a, b))) for n, a in enumerate(i[:2]) for b in i[n + 1 :])
+        directed.update((a, b) for a in i[:2] for b in i[2:])
+    for expected, kind in ((undirected, False), (directed, True)):
+        got = pair_counting.count_pairs(df, directed=kind)
+        assert {(r[0], r[1]): r[2] for r in got.collect()} == expected
+        assert got.where("product_id_A = 7").count() == pair_counting.count_pairs(df, 499, kind).where("product_id_A = 7").count()
+    # Equal pairs of a task leave it as one.
+    batches = df.toArrow().to_batches()
+    (row,) = pair_counting._pairs_of_baskets(iter(batches), False)
+    assert len(row.column("product_id_A").flatten()) == len(undirected)
+    # However few pairs are made at a time, none is lost or doubled.
+    monkeypatch.setattr(pair_counting, "PAIRS_AT_ONCE", 3)
+    for expected, kind in ((undirected, False), (directed, True)):
+        made = list(pair_counting._pairs_of_baskets(iter(batches), kind))
+        assert len(made) > 100
+        total = Counter()
+        for a, b, n in zip(*(np.concatenate([m.column(c).flatten().to_numpy() for m in made]) for c in pair_counting.PAIR_COLUMNS)):
+            total[int(a), int(b)] += int(n)
+        assert total == expected
