@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import ratio
 from larder.functions.joins import hot_key_side, top_k_per_group
 from larder.operators.gold import HIGH_FREQUENCY_ORDERS, MEDIUM_FREQUENCY_ORDERS, segment
+from larder.operators.pair_counting import count_pairs
 from larder.session import checkpoint_dir
 
 ACTIVE_DAYS = 28
@@ -179,14 +180,12 @@ def purchases(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def next_order_products(lines: DataFrame, headers: DataFrame, more_than: int = 10) -> DataFrame:
     """Products that customers add in the order right after one that held a given product."""
-    held = purchases(lines, headers).groupBy("user_id", "order_number").agg(F.collect_set("product_id").alias("items"))
+    held = purchases(lines, headers).groupBy("user_id", "order_number").agg(F.array_distinct(F.collect_list("product_id")).alias("items"))
     following = held.select("items", F.lead("items").over(Window.partitionBy("user_id").orderBy("order_number")).alias("next")).where("next is not null")
-    steps = following.select(F.explode("items").alias("product_id"), F.array_except("next", "items").alias("added"))
-    bases = steps.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
-    pairs = steps.select("product_id", F.explode("added").alias("next_product_id")).groupBy("product_id", "next_product_id").agg(
-        F.count(F.lit(1)).alias("transitions")
-    )
-    return pairs.where(F.col("transitions") > more_than).join(bases, "product_id").select(
+    bases = following.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    steps = following.select(F.concat("items", F.array_except("next", "items")).alias("items"), F.size("items").alias("leading"))
+    pairs = count_pairs(steps, more_than, directed=True).toDF("product_id", "next_product_id", "transitions")
+    return pairs.join(bases, "product_id").select(
         "product_id", "next_product_id", "transitions", ratio("transitions", "baskets").alias("share")
     )
 
