@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -328,3 +329,13 @@ def test_eval_set_categories_ignore_case_and_trailing_spaces_only(spark):
     }
     silver_sets = {r["order_id"]: r["eval_set"] for r in silver.clean_orders(orders).collect()}
     assert silver_sets[7] is None and silver_sets[1] == "PRIOR "
+
+
+def test_product_history_counts_an_order_once_without_gathering_its_lines(spark):
+    lines = [(1, 7, 1, 5, 0), (1, 7, 1, 5, 1), (2, 7, 2, 5, 1), (2, 7, 2, None, 1), (3, 8, 1, 5, None)]
+    items = spark.createDataFrame(lines, "order_id bigint, user_id bigint, order_number int, product_id bigint, reordered smallint")
+    history = reports.user_product_history(items)
+    got = rows(history, "user_id", "product_id", "orders", "lines", "first_order_number", "last_order_number", "reorders")
+    assert got == [(7, 5, 2, 3, 1, 2, 2), (8, 5, 1, 1, 1, 1, 0)]
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", history._jdf.queryExecution().toString())
+    assert keys and not any("order_id" in k for k in keys)
